@@ -14,7 +14,7 @@ the scan and work the same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters the positional rule deletes everywhere in a line, values included:
@@ -47,46 +47,96 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _positional_raw(line) -> Column:
+    """Apply the positional rule: a struct of the raw values and a reject reason.
+
+    Fields: ``seconds`` (bigint), ``category_id`` (int), ``ip``, ``type`` and
+    ``reason`` (null when accepted).  Intermediate results (the pieces, then
+    their values) are bound with lambdas, so each string operation runs once
+    per evaluation.
+    """
+    line = _col(line)
+    cleaned = F.regexp_replace(F.translate(line, DELETED_CHARS, ""), r",+\z", "")
+
+    def checked(v: Column) -> Column:
+        time_digits = v["v0"].rlike(INTEGER_PATTERN)
+        cat_digits = v["v1"].rlike(INTEGER_PATTERN)
+        seconds = F.when(time_digits, v["v0"].try_cast("bigint"))
+        category = F.when(cat_digits, v["v1"].try_cast("int"))
+        reason = (
+            F.when(line.isNull(), F.lit(REJECT_NULL))
+            .when(v["n"] < 4, F.lit(REJECT_FEW_FIELDS))
+            .when(~v["shaped"], F.lit(REJECT_BAD_PIECE))
+            .when(~time_digits, F.lit(REJECT_BAD_TIME))
+            .when(seconds.isNull() | ~seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), F.lit(REJECT_TIME_RANGE))
+            .when(~cat_digits, F.lit(REJECT_BAD_CATEGORY))
+            .when(category.isNull(), F.lit(REJECT_CATEGORY_RANGE))
+        )
+        return F.struct(seconds.alias("seconds"), category.alias("category_id"), v["v2"].alias("ip"),
+                        v["v3"].alias("type"), reason.alias("reason"))
+
+    def values(pieces: Column) -> Column:
+        extracted = F.struct(
+            F.size(pieces).alias("n"),
+            F.forall(pieces, lambda p: p.rlike(PIECE_PATTERN)).alias("shaped"),
+            *[F.regexp_extract(F.get(pieces, i), VALUE_PATTERN, 1).alias(f"v{i}") for i in range(4)])
+        return F.get(F.transform(F.array(extracted), checked), 0)
+
+    return F.get(F.transform(F.array(F.split(cleaned, ",", -1)), values), 0)
+
+
+def _typed(r: Column) -> Column:
+    ok = r["reason"].isNull()
+    return F.struct(
+        F.when(ok, F.timestamp_seconds(r["seconds"])).alias("unix_time"),
+        F.when(ok, r["category_id"]).alias("category_id"),
+        F.when(ok, r["ip"]).alias("ip"),
+        F.when(ok, r["type"]).alias("type"),
+        r["reason"].alias("reason"),
+    )
+
+
 def positional_fields(line) -> Column:
     """Parse a line with the positional rule.
 
     Returns a struct ``(unix_time timestamp, category_id int, ip string,
     type string, reason string)``; ``reason`` is null for an accepted line and
     names the first failed check otherwise, in which case the other fields are
-    null.
+    null.  Prefer :func:`with_positional_fields` on DataFrames, which
+    evaluates the rule once per line.
     """
-    line = _col(line)
-    cleaned = F.regexp_replace(F.translate(line, DELETED_CHARS, ""), r",+\z", "")
-    pieces = F.split(cleaned, ",", -1)
-    well_formed = F.forall(pieces, lambda p: p.rlike(PIECE_PATTERN))
-
-    def value(i: int) -> Column:
-        return F.regexp_extract(F.get(pieces, i), VALUE_PATTERN, 1)
-
-    time_text, cat_text, ip_text, type_text = (value(i) for i in range(4))
-    time_digits = time_text.rlike(INTEGER_PATTERN)
-    seconds = F.when(time_digits, time_text.try_cast("bigint"))
-    time_ok = seconds.between(MIN_EPOCH_S, MAX_EPOCH_S)
-    cat_digits = cat_text.rlike(INTEGER_PATTERN)
-    category = F.when(cat_digits, cat_text.try_cast("int"))
-
-    reason = (
-        F.when(line.isNull(), F.lit(REJECT_NULL))
-        .when(F.size(pieces) < 4, F.lit(REJECT_FEW_FIELDS))
-        .when(~well_formed, F.lit(REJECT_BAD_PIECE))
-        .when(~time_digits, F.lit(REJECT_BAD_TIME))
-        .when(seconds.isNull() | ~time_ok, F.lit(REJECT_TIME_RANGE))
-        .when(~cat_digits, F.lit(REJECT_BAD_CATEGORY))
-        .when(category.isNull(), F.lit(REJECT_CATEGORY_RANGE))
-    )
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, F.timestamp_seconds(seconds)).alias("unix_time"),
-        F.when(ok, category).alias("category_id"),
-        F.when(ok, ip_text).alias("ip"),
-        F.when(ok, type_text).alias("type"),
-        reason.alias("reason"),
-    )
+    return _typed(_positional_raw(line))
+
+
+def with_positional_fields(df: DataFrame, line: str = "line", out: str = "parsed") -> DataFrame:
+    """Add struct column ``out`` holding :func:`positional_fields` of column ``line``.
+
+    The rule runs in its own projection and the typed struct is built from
+    its result in the next, so the rule is evaluated once per line; Catalyst
+    does not merge projections when that would repeat an expensive
+    expression.
+    """
+    staged = df.withColumn("_positional", _positional_raw(F.col(line)))
+    return staged.withColumn(out, _typed(F.col("_positional"))).drop("_positional")
+
+
+def _keep(df: DataFrame, col: str, accepted: bool) -> DataFrame:
+    # A generator over a zero- or one-element array rather than a Filter: a
+    # filter on the parse result would be pushed below the projection that
+    # computes it and re-evaluate the whole parse for every reference.
+    test = (lambda x: x["reason"].isNull()) if accepted else (lambda x: x["reason"].isNotNull())
+    kept = F.explode(F.filter(F.array(F.col(col)), test))
+    return df.select(*[c for c in df.columns if c != col], kept.alias(col))
+
+
+def keep_accepted(df: DataFrame, col: str = "parsed") -> DataFrame:
+    """Rows whose parse in struct column ``col`` was accepted."""
+    return _keep(df, col, True)
+
+
+def keep_rejected(df: DataFrame, col: str = "parsed") -> DataFrame:
+    """Rows whose parse in struct column ``col`` was rejected."""
+    return _keep(df, col, False)
 
 
 def by_name_fields(line) -> Column:

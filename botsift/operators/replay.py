@@ -46,9 +46,9 @@ from pyspark.sql import functions as F
 from botsift.config import SWEEP, TOUCH, DetectorConfig
 from botsift.functions.timecols import batch_time, epoch_seconds, floor_to
 from botsift.operators.windows import hot_condition
+from botsift.session import materialize
 
 UNBOUNDED = Window.unboundedPreceding
-UNBOUNDED_AFTER = Window.unboundedFollowing
 
 
 def with_batches(events: DataFrame, arrival_col: str, step_s: int = 5) -> DataFrame:
@@ -85,9 +85,10 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig) -> Re
     """
     t = epoch_seconds("unix_time")
     counted = t.isNotNull() & F.col("ip").isNotNull()
-    base = events.groupBy("ip", floor_to(t, cfg.window_s).alias("ws"), "bseq", "bclock").agg(
+    # The only aggregate over the raw events; everything below reads it.
+    base = materialize(events.groupBy("ip", floor_to(t, cfg.window_s).alias("ws"), "bseq", "bclock").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max(F.when(counted, t)).alias("max_t"))
+        F.max(F.when(counted, t)).alias("max_t")))
 
     batches = base.groupBy("bseq", "bclock").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.max("max_t").alias("max_t"))
@@ -126,7 +127,10 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig) -> Re
     by_ip = Window.partitionBy("ip").orderBy("bseq")
     upto = by_ip.rowsBetween(UNBOUNDED, 0)
     before = by_ip.rowsBetween(UNBOUNDED, -1)
-    after = by_ip.rowsBetween(1, UNBOUNDED_AFTER)
+    # "First later value" as a running frame over the reversed order: Spark
+    # evaluates running frames incrementally, while a frame ending at
+    # unbounded following is recomputed per row.
+    after = Window.partitionBy("ip").orderBy(F.desc("bseq")).rowsBetween(UNBOUNDED, -1)
     hot_clock = F.when(F.col("hot"), F.col("bclock"))
     hot_req = F.when(F.col("hot"), F.col("requests"))
     seen_clock = F.when(F.col("seen"), F.col("bclock"))
@@ -137,9 +141,9 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig) -> Re
         F.last(hot_clock, True).over(before).alias("prev_hot"),
         F.last(hot_req, True).over(before).alias("prev_hot_req"),
         F.last(seen_clock, True).over(before).alias("prev_seen"),
-        F.first(hot_clock, True).over(after).alias("next_hot"),
+        F.last(hot_clock, True).over(after).alias("next_hot"),
     )
-    return ReplayParts(cfg, events, batches, windows, ipb, start)
+    return ReplayParts(cfg, events, materialize(batches), windows, materialize(ipb), start)
 
 
 def _listed_after(cfg: DetectorConfig) -> Column:
@@ -215,8 +219,8 @@ def _batch_calendar(parts: ReplayParts) -> DataFrame:
     span = parts.batches.agg(F.min("bclock").alias("lo"), F.max("bclock").alias("hi"))
     ticks = span.select(F.explode(F.sequence("lo", "hi", F.lit(step).cast("bigint"))).alias("k"))
     marked = ticks.join(parts.batches.select(F.col("bclock").alias("k"), F.col("bclock").alias("b")), "k", "left")
-    onward = Window.orderBy("k").rowsBetween(0, UNBOUNDED_AFTER)
-    return marked.select("k", F.first("b", True).over(onward).alias("next_clock"))
+    onward = Window.orderBy(F.desc("k")).rowsBetween(UNBOUNDED, 0)
+    return marked.select("k", F.last("b", True).over(onward).alias("next_clock"))
 
 
 def history(parts: ReplayParts) -> DataFrame:

@@ -46,3 +46,27 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         root = fallback
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return True
+    try:
+        return bool(spark.sparkContext._jsc.sc().getCheckpointDir().isDefined())
+    except Exception:
+        return False
+
+
+def materialize(df):
+    """Compute an intermediate table once for several consumers.
+
+    With a shared checkpoint folder the table is checkpointed there, which
+    also cuts its lineage so a lost executor does not force a rescan of the
+    source; otherwise it is persisted in memory and on disk, where lost
+    blocks are recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

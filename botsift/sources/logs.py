@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.functions.parse import positional_fields
+from botsift.functions.parse import keep_accepted, with_positional_fields
 
 LINE_KEY = ("file_path", "line_no")
 EVENT_FIELDS = ("unix_time", "category_id", "ip", "type")
@@ -60,6 +60,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed events from log lines by the positional rule; rejects dropped."""
-    parsed = lines.withColumn("parsed", positional_fields(F.col("line")))
-    return (parsed.filter(F.col("parsed.reason").isNull())
+    parsed = with_positional_fields(lines, "line", "parsed")
+    return (keep_accepted(parsed)
             .select(*LINE_KEY, *[F.col(f"parsed.{f}").alias(f) for f in EVENT_FIELDS], "file_mtime"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.functions.parse import by_name_fields, positional_fields
+from botsift.functions.parse import by_name_fields, keep_accepted, keep_rejected, with_positional_fields
 
 RECORD_KEY = ("topic", "topic_partition", "msg_offset")
 EVENT_FIELDS = ("unix_time", "category_id", "ip", "type")
@@ -60,28 +60,28 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(records: DataFrame, fields) -> DataFrame:
-    return decode(records).withColumn("parsed", fields(F.col("line")))
+def _parsed(records: DataFrame, by_name: bool = False) -> DataFrame:
+    lines = decode(records)
+    if by_name:
+        return lines.withColumn("parsed", by_name_fields(F.col("line")))
+    return with_positional_fields(lines, "line", "parsed")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Typed events from record payloads by the positional rule; rejects dropped."""
-    return (_parsed(records, positional_fields)
-            .filter(F.col("parsed.reason").isNull())
+    return (keep_accepted(_parsed(records))
             .select(*RECORD_KEY, *[F.col(f"parsed.{f}").alias(f) for f in EVENT_FIELDS], "log_time"))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records the positional rule rejects, with their payload and a reason."""
-    return (_parsed(records, positional_fields)
-            .filter(F.col("parsed.reason").isNotNull())
+    return (keep_rejected(_parsed(records))
             .select(*RECORD_KEY, "line", F.col("parsed.reason").alias("reason")))
 
 
 def parse_records_by_name(records: DataFrame) -> DataFrame:
     """Typed events from record payloads read as JSON objects by field name."""
-    return (_parsed(records, by_name_fields)
-            .filter(F.col("parsed.reason").isNull())
+    return (keep_accepted(_parsed(records, by_name=True))
             .select(*RECORD_KEY, *[F.col(f"parsed.{f}").alias(f) for f in EVENT_FIELDS], "log_time"))
 
 
