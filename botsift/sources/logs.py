@@ -27,7 +27,7 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 
 def _file_rows(reader, path: str) -> DataFrame:
-    files = reader.option("wholetext", "true").text(path)
+    files = reader.text(path, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
