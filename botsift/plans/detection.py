@@ -124,7 +124,7 @@ def peak_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 # Checks the deterministic columns; the event fields come from any one of the
 # rows sharing the latest arrival, so they are compared by membership in tests.
-PEAK_PER_WINDOW_SQL = f"""WITH {_COUNTED}
+PEAK_PER_WINDOW_COUNTS_SQL = f"""WITH {_COUNTED}
 SELECT to_timestamp(ws) AS time_from, to_timestamp(ws + 9) AS time_to, ip,
        count(*) AS requests, max(received_at) AS last_received_at
 FROM counted GROUP BY ws, ip"""
