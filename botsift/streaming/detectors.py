@@ -85,14 +85,14 @@ def start_windowed_list(events: DataFrame, store: SnapshotStore, checkpoint: str
 
 def start_windowed_labels(events: DataFrame, store: SnapshotStore, sink: BatchTable, checkpoint: str,
                           clock: Callable[[int], int] = wall_clock, trigger: dict | None = None,
-                          step_s: int = 5):
+                          step_s: int = 5, extra_columns=()):
     """Start the label query: flag each batch against the list snapshot of the same batch id
     (or the newest one written so far) and append it to the labelled table."""
     spark = events.sparkSession
 
     def label(batch: DataFrame, batch_id: int) -> None:
         listed = store.latest(spark, batch_id)
-        sink.write(_labelled(batch, listed, clock(batch_id)), batch_id)
+        sink.write(_labelled(batch, listed, clock(batch_id), extra_columns), batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(label)
     return writer.trigger(**(trigger or {"processingTime": f"{step_s} seconds"})).start()
