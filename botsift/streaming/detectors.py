@@ -32,7 +32,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from botsift.config import RUNNING, TOUCH, WINDOWED, DetectorConfig
 from botsift.functions.timecols import epoch_seconds, floor_to
-from botsift.operators import labels as L
 from botsift.operators import registry as R
 from botsift.operators.windows import hot_condition, is_counted
 from botsift.streaming.store import BatchTable, SnapshotStore
