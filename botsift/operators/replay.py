@@ -77,11 +77,13 @@ def _is_hot(n: Column, cfg: DetectorConfig) -> Column:
     return hot_condition(n, cfg.threshold, cfg.inclusive)
 
 
-def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig) -> ReplayParts:
+def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists: bool = True) -> ReplayParts:
     """Build the shared tables of a replay.
 
     ``events`` needs ``ip``, ``unix_time``, ``bseq`` and ``bclock``;
-    ``start_list`` is a bot list ``(ip, requests, added_time)``.
+    ``start_list`` is a bot list ``(ip, requests, added_time)``.  With
+    ``lists=False`` only the count tables are computed up front, for outputs
+    that never look at the bot list.
     """
     t = epoch_seconds("unix_time")
     counted = t.isNotNull() & F.col("ip").isNotNull()
@@ -143,6 +145,8 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig) -> Re
         F.last(seen_clock, True).over(before).alias("prev_seen"),
         F.last(hot_clock, True).over(after).alias("next_hot"),
     )
+    if not lists:
+        return ReplayParts(cfg, events, batches, windows, ipb, start)
     return ReplayParts(cfg, events, materialize(batches), windows, materialize(ipb), start)
 
 

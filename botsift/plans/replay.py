@@ -38,9 +38,9 @@ def _start(spark, folder, cfg: DetectorConfig) -> DataFrame:
     return R.scan_running(entries) if cfg.release == TOUCH else R.scan_windowed(entries)
 
 
-def replay_click_events(spark: SparkSession, folder: str, cfg: DetectorConfig) -> RP.ReplayParts:
+def replay_click_events(spark: SparkSession, folder: str, cfg: DetectorConfig, lists: bool = True) -> RP.ReplayParts:
     """The stored click events replayed in micro-batches by arrival time."""
-    return RP.prepare(_events(spark, folder), _start(spark, folder, cfg), cfg)
+    return RP.prepare(_events(spark, folder), _start(spark, folder, cfg), cfg, lists)
 
 
 def _labels(parts: RP.ReplayParts) -> DataFrame:
@@ -49,17 +49,17 @@ def _labels(parts: RP.ReplayParts) -> DataFrame:
 
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch, the cumulative count of every (window, IP) it added to."""
-    return RP.window_updates(replay_click_events(spark, folder, WINDOWED_UNBOUNDED))
+    return RP.window_updates(replay_click_events(spark, folder, WINDOWED_UNBOUNDED, lists=False))
 
 
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts with a 20-second watermark: events of closed windows are not counted."""
-    return RP.watermarked_counts(replay_click_events(spark, folder, WINDOWED))
+    return RP.watermarked_counts(replay_click_events(spark, folder, WINDOWED, lists=False))
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events the 20-second watermark keeps out of the counts, with their batch's watermark."""
-    late = RP.late_rows(replay_click_events(spark, folder, WINDOWED))
+    late = RP.late_rows(replay_click_events(spark, folder, WINDOWED, lists=False))
     return late.select("unix_time", "category_id", "ip", "type", "received_at", "batch_time",
                        F.col("watermark").cast("bigint"))
 
