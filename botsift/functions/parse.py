@@ -123,7 +123,7 @@ def with_positional_fields(df: DataFrame, line: str = "line", out: str = "parsed
 def _keep(df: DataFrame, col: str, accepted: bool) -> DataFrame:
     # A generator over a zero- or one-element array rather than a Filter: a
     # filter on the parse result would be pushed below the projection that
-    # computes it and re-evaluate the whole parse for every reference.
+    # computes it and re-evaluate the whole parse for every use.
     test = (lambda x: x["reason"].isNull()) if accepted else (lambda x: x["reason"].isNotNull())
     kept = F.explode(F.filter(F.array(F.col(col)), test))
     return df.select(*[c for c in df.columns if c != col], kept.alias(col))
