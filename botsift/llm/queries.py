@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm import packing, token_files
+from botsift.llm import packing, simhash, token_files
 from botsift.llm.storage import new_path
 from botsift.sources.tables import read_table
 
@@ -47,3 +47,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(documents_of(spark, folder), tokenizer_file(), TEXT_END, SEQUENCE_TOKENS, zlib.crc32)
     return packing.pack(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", F.col("ids_digest").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest doc_id that links of at most 2 bits lead to."""
+    groups = simhash.near_duplicate_groups(documents_of(spark, folder), words=3, distance=2)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
