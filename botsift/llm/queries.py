@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm import packing, simhash, token_files
+from botsift.llm import decontamination, main_text, packing, passages, quality_rules, repeats, simhash, token_files, toxicity
 from botsift.llm.storage import new_path
 from botsift.sources.tables import read_table
 
@@ -53,3 +53,47 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id that links of at most 2 bits lead to."""
     groups = simhash.near_duplicate_groups(documents_of(spark, folder), words=3, distance=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word statistics and whether the quality rules keep it."""
+    verdicts = quality_rules.judge(read_table(spark, folder, "documents", ("doc_id", "text", "lang", "source")))
+    return verdicts.select("doc_id", *(f"verdict.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt from two thirds of the labels; `held_out` marks the last third."""
+    def third(doc_id):
+        return F.crc32(doc_id.cast("string").cast("binary")) % 3
+
+    documents = documents_of(spark, folder)
+    model = passages.fit_quality(documents, read_table(spark, folder, "labels"), third(F.col("labelled_id")) != 1)
+    return passages.quality_scores(documents, model).select(
+        "doc_id", (third(F.col("doc_id")) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity of toxic language."""
+    documents = documents_of(spark, folder)
+    return toxicity.severity(documents, toxicity.fit_severity(documents, read_table(spark, folder, "labels")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the share of its words found there."""
+    found = decontamination.contaminated(documents_of(spark, folder), read_table(spark, folder, "benchmark"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.count("*").alias("places"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length in characters."""
+    texts = main_text.main_text(read_table(spark, folder, "pages", ("page_id", "url", "html")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when strings of 200 bytes that occur twice are removed."""
+    kept = repeats.without_repeats(documents_of(spark, folder))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return kept.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept.bytes")).alias("n_removed"),
+                       "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256"))
