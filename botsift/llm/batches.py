@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20  # text that one step holds as arrays; a longer single text makes a slice of its own
+SLICE_BYTES = 2 << 20  # text that one step holds as arrays; a longer single text makes a slice of its own
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 SPACES = bytes.maketrans(b"\n\r\t", b"   ")
 MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"  # they never join the letters before them
 LATIN = [chr(code) for code in (*range(0x61, 0x7B), *range(0xC0, 0x180)) if chr(code).isalpha()]
-KEPT_WORDS = 450_000  # words a worker remembers; beyond that it keeps those of the texts at hand
+KEPT_WORDS = 250_000  # words a worker remembers; beyond that it keeps those of the texts at hand
 KEPT_LENGTH = 64  # longer words are encoded each time
 ID_BYTES = 4
 
