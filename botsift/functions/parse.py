@@ -27,9 +27,9 @@ PIECE_PATTERN = r"\A[^:]*:[^:]+:*\z"
 VALUE_PATTERN = r"\A[^:]*:([^:]+)"
 # Whole-string decimal integer, optionally signed.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-# Epoch seconds that fit a timestamp (years 0001 to 9999).
-MIN_EPOCH_S = -62135596800
-MAX_EPOCH_S = 253402300799
+# Epoch seconds that fit a timestamp, which counts microseconds in 64 bits.
+MIN_EPOCH_S = -9223372036854
+MAX_EPOCH_S = 9223372036854
 
 EVENT_FIELDS = ("unix_time", "category_id", "ip", "type")
 
@@ -151,7 +151,10 @@ def by_name_fields(line) -> Column:
     line = _col(line)
     body = F.regexp_replace(F.regexp_replace(line, r"\A\s+|\s+\z", ""), r"\A\[", "")
     body = F.regexp_replace(body, r"[,\]]+\z", "")
-    doc = F.try_parse_json(body)
+    # The parser stops after a first value, so the object is followed by a mark that has to be found right behind it.
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    alone = F.try_variant_get(marked, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    doc = F.when(alone, F.try_variant_get(marked, "$[0]", "variant"))
 
     def field(name: str) -> Column:
         return F.try_variant_get(doc, f"$.{name}", "variant")

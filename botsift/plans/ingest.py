@@ -28,7 +28,7 @@ pieces AS (
   FROM pieces
 ), parsed AS (
   SELECT *, line IS NOT NULL AND shaped
-    AND regexp_full_match(v1, '[+-]?[0-9]+') AND TRY_CAST(v1 AS BIGINT) BETWEEN -62135596800 AND 253402300799
+    AND regexp_full_match(v1, '[+-]?[0-9]+') AND TRY_CAST(v1 AS BIGINT) BETWEEN -9223372036854 AND 9223372036854
     AND regexp_full_match(v2, '[+-]?[0-9]+') AND TRY_CAST(v2 AS INTEGER) IS NOT NULL AS accepted
   FROM vals
 )"""

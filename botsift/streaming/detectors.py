@@ -84,13 +84,16 @@ def start_windowed_list(events: DataFrame, store: SnapshotStore, checkpoint: str
 
 def start_windowed_labels(events: DataFrame, store: SnapshotStore, sink: BatchTable, checkpoint: str,
                           clock: Callable[[int], int] = wall_clock, trigger: dict | None = None,
-                          step_s: int = 5, extra_columns=()):
-    """Start the label query: flag each batch against the list snapshot of the same batch id
-    (or the newest one written so far) and append it to the labelled table."""
+                          step_s: int = 5, extra_columns=(), pinned: bool = False):
+    """Start the label query: flag each batch against the newest bot list and append it to the labelled table.
+
+    Batch ids of the list query and of this one drift apart while they run. Only a replay of both over the same batches
+    may pin each batch to the list of the same id.
+    """
     spark = events.sparkSession
 
     def label(batch: DataFrame, batch_id: int) -> None:
-        listed = store.latest(spark, batch_id)
+        listed = store.latest(spark, batch_id) if pinned else store.newest(spark)
         sink.write(_labelled(batch, listed, clock(batch_id), extra_columns), batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(label)

@@ -46,6 +46,14 @@ class SnapshotStore:
             return spark.createDataFrame([], REGISTRY_SCHEMA)
         return self.read(spark, batch_id - 1)
 
+    def newest(self, spark: SparkSession) -> DataFrame:
+        """The newest complete snapshot, whichever batch wrote it; the initial list if there is none."""
+        jvm = spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/batch_id=*/_SUCCESS")
+        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        names = [status.getPath().getParent().getName() for status in found or ()]
+        return self.read(spark, max((int(name.split("=")[1]) for name in names), default=-1))
+
     def latest(self, spark: SparkSession, upto: int) -> DataFrame:
         """The newest complete snapshot at or before ``upto``."""
         return self.read(spark, upto)

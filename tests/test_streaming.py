@@ -141,7 +141,7 @@ def test_windowed_detector_streams_equal_replay(spark, workdir):
     q = start_windowed_list(_stream(spark, src), store, os.path.join(workdir, "ckpt-list"), WINDOWED,
                             clock=clock, trigger={"availableNow": True})
     q.awaitTermination(300)
-    q = start_windowed_labels(_stream(spark, src), store, sink, os.path.join(workdir, "ckpt-label"),
+    q = start_windowed_labels(_stream(spark, src), store, sink, os.path.join(workdir, "ckpt-label"), pinned=True,
                               clock=clock, trigger={"availableNow": True})
     q.awaitTermination(300)
     expected_labels, expected_list = _closed_form(spark, batches, WINDOWED, False)
