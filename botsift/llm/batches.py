@@ -7,10 +7,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES = 4 << 20  # text that Spark sends to a worker at once
 SLICE_BYTES = 2 << 20  # text that one step holds as arrays; a longer single text makes a slice of its own
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have this session send rows to Python in small batches.
+
+    Ten thousand long texts, Spark's usual batch, take memory several times over: in the executor, where the batch is
+    built, and in each worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that no slice of several rows holds more than `limit` bytes of text."""

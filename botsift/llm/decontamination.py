@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from botsift.llm.batches import text_slices, utf8
+from botsift.llm.batches import limit_batches, text_slices, utf8
 
 MASKS = ("11111", "1101101", "1011011", "110010011", "1010111")  # each looks at five words
 SIMILARITY = 0.8
@@ -114,6 +114,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     is looked for in blocks of at most ITEMS_AT_ONCE items, with a pass over the documents for each.
     """
     session = documents.sparkSession
+    limit_batches(session)
     kinds = documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, text_hash long, item_id {kinds[1]}, similarity double, first_word long, last_word long"
     hashed = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsift.llm.batches import text_slices
+from botsift.llm.batches import limit_batches, text_slices
 from botsift.llm.storage import store
 
 CONTAINERS = set("html body main article section div center aside nav header footer form fieldset dialog table thead tbody tfoot tr "
@@ -122,6 +122,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     White space within a block becomes one space and blocks are joined by a line break. Votes tie in favour of the
     longer path, then of the first by name. Other columns are left out.
     """
+    limit_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

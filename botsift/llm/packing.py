@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsift.llm.batches import text_slices, utf8
+from botsift.llm.batches import limit_batches, text_slices, utf8
 from botsift.llm.storage import store
 from botsift.llm.tokens import ID_BYTES, encoder
 
@@ -182,6 +182,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
                  pa.array([task] * len(parents), pa.int32()), pa.array(order, pa.int64())],
                 ["doc_id", "piece", "start", "length", out.split()[0], "task", "rank"])
 
+    limit_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {kind}, piece int, start long, length long, {out}, task int, rank long")

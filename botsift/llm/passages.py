@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from botsift.llm.batches import text_slices, utf8
+from botsift.llm.batches import limit_batches, text_slices, utf8
 from botsift.llm.labelled import labelled_sample
 
 PASSAGE = 1_024  # bytes
@@ -101,6 +101,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, where: Column | None =
             ends = np.cumsum(each)
             yield pa.RecordBatch.from_arrays([pa.array([x[b - n:b].tobytes() for b, n in zip(ends, each)], pa.binary()), rows.column("label")], ["x", "label"])
 
+    limit_batches(documents.sparkSession)
     rows = labelled_sample(documents, labels, "quality", most, where).mapInArrow(encode, "x binary, label int").collect()
     if not rows:
         return fit_attention(np.zeros((1, N_FEATURES)), np.ones(1, int), np.ones(1), steps=0)
@@ -119,5 +120,6 @@ def quality_scores(documents: DataFrame, model: AttentionModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(result["score"]),
                                               pa.array(np.minimum.reduceat(places, starts) - starts)], ["doc_id", "score", "passage"])
 
+    limit_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(rate, f"doc_id {kind}, score double, passage long")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from botsift.llm.batches import limit_batches
 from botsift.llm.storage import store
 
 SPACES, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
@@ -85,6 +86,7 @@ def _distance(values: Column, mean: Column, inverse: Column) -> Column:
 
 def usual_values(documents: DataFrame) -> DataFrame:
     """lang, source, mean and inverse for each group of documents; source is null for the small ones of a language."""
+    limit_batches(documents.sparkSession)
     stats = text_statistics("text")
     measured = documents.select(_name(documents.lang).alias("lang"), _name(documents.source).alias("source"), stats.alias("s"))
     rows = store(measured.where(~base_failed(F.col("s"))).select("lang", "source", F.array(*_values(F.col("s"))).alias("x")), "values")
@@ -119,6 +121,7 @@ def judge(documents: DataFrame, usual: DataFrame | None = None) -> DataFrame:
     Null and empty texts have no words and fail. A null language or source counts as a group of its own. Documents of
     groups too small for an estimate have a null distance and are kept unless they fail the limits.
     """
+    limit_batches(documents.sparkSession)
     usual = usual_values(documents) if usual is None else usual
     own = usual.where("source IS NOT NULL").select(*(F.col(c).alias(f"_own_{c}") for c in ("lang", "source", "mean", "inverse")))
     rest = usual.where("source IS NULL").select(*(F.col(c).alias(f"_rest_{c}") for c in ("lang", "mean", "inverse")))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from botsift.llm.batches import text_slices, utf8
+from botsift.llm.batches import limit_batches, text_slices, utf8
 from botsift.llm.storage import store
 
 LENGTH = 200
@@ -203,6 +203,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     A byte goes if a string of `length` bytes over it also starts anywhere else, in the same text or another; every copy
     goes. Texts are UTF-8, null ones empty, and a cut may split a character.
     """
+    limit_batches(documents.sparkSession)
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
     spans = repeated_spans(documents.select(digest.alias("digest"), "text"), length)
     spans = store(spans.groupBy("digest").agg(F.collect_set(F.struct("first", "n")).alias("_spans")), "spans").withColumnRenamed("digest", "_digest")

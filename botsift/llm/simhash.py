@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsift.llm.batches import text_slices, utf8
+from botsift.llm.batches import limit_batches, text_slices, utf8
 from botsift.llm.components import connected_components
 from botsift.llm.storage import store
 
@@ -44,6 +44,7 @@ def fingerprints(documents: DataFrame, words: int = 3) -> DataFrame:
                 rows.column("doc_id"), _signed([xxhash.xxh64_intdigest(text, SEED) for text in texts]),
                 _signed(_fingerprints(texts, words))], ["doc_id", "text_hash", "fingerprint"])
 
+    limit_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(digest, f"doc_id {kind}, text_hash long, fingerprint long")
 

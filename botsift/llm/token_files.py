@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm.batches import text_slices, utf8
+from botsift.llm.batches import limit_batches, text_slices, utf8
 from botsift.llm.storage import open_folder
 from botsift.llm.tokens import ID_BYTES, encoder
 
@@ -43,6 +43,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     A null text is empty, null ids come first, and rows that repeat an id are all written. An empty table gives a
     manifest without files. `tokenizer` is a file of the tokenizers library.
     """
+    limit_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     width = 2 if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     dictionary = _train(documents, tokenizer, width)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsift.llm.batches import text_slices, utf8
+from botsift.llm.batches import limit_batches, text_slices, utf8
 from botsift.llm.labelled import labelled_sample
 
 GRADES = 4
@@ -58,6 +58,7 @@ class SeverityModel:
 
 def fit_severity(documents: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENTS) -> SeverityModel:
     """Fit on at most `most` labelled documents. Without toxic or without other ones, nothing is rated toxic."""
+    limit_batches(documents.sparkSession)
     sample = labelled_sample(documents, labels, "toxic", most)
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,5 +131,6 @@ def severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
                 [rows.column("doc_id"), pa.array(above.sum(1)), pa.array(grade.astype(np.int32)), pa.array(grade > 0)],
                 ["doc_id", "severity", "grade", "toxic"])
 
+    limit_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(rate, f"doc_id {kind}, severity double, grade int, toxic boolean")
