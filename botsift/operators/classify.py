@@ -104,7 +104,7 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return stats.select(F.explode(F.array(
         F.struct(F.lit("auc").alias("metric"), F.lit(float(auc)).alias("value")),
         F.struct(F.lit("accuracy").alias("metric"), (F.col("correct") / F.col("n")).alias("value")),
-        F.struct(F.lit("precision").alias("metric"), (F.col("tp") / F.col("pp")).alias("value")),
-        F.struct(F.lit("recall").alias("metric"), (F.col("tp") / F.col("p")).alias("value")),
+        F.struct(F.lit("precision").alias("metric"), F.try_divide("tp", "pp").alias("value")),
+        F.struct(F.lit("recall").alias("metric"), F.try_divide("tp", "p").alias("value")),
         F.struct(F.lit("test_ips").alias("metric"), F.col("n").cast("double").alias("value")),
     )).alias("m")).select("m.metric", "m.value")

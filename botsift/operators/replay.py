@@ -24,7 +24,8 @@ latest at which it had counted events.  Then, after a batch with clock ``b``:
 and before its first detection the same tests apply to the starting list's
 ``added_time`` (a null time never expires).  So the whole replay is:
 
-* one aggregate of the events to (IP, window, batch) rows,
+* one aggregate of the events to (IP, window, batch) rows, of which only
+  addresses go on that start on the list or reach the threshold in a window,
 * a per-(IP, window) running sum over batches for the cumulative counts,
 * per-IP running ``last``/``lag`` window functions over (IP, batch) rows,
 * one join back to the events for the labels.
@@ -38,7 +39,7 @@ same way and are the only data a global window or broadcast ever sees.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,47 +78,50 @@ def _is_hot(n: Column, cfg: DetectorConfig) -> Column:
     return hot_condition(n, cfg.threshold, cfg.inclusive)
 
 
+def _with_late(rows: DataFrame, batches: DataFrame, cfg: DetectorConfig) -> DataFrame:
+    """Add ``late`` and the counted rows ``c`` to counts by window ``ws`` and batch."""
+    late = F.lit(False)
+    if cfg.watermark_s is not None:
+        rows = rows.join(batches.select("bseq", "wm"), "bseq", "left")
+        late = F.coalesce(F.col("ws") + F.lit(cfg.window_s) <= F.col("wm"), F.lit(False))
+    has_window = F.col("ws").isNotNull()
+    return (rows.withColumn("late", has_window & late)
+            .withColumn("c", F.when(has_window & ~F.col("late"), F.col("rows")).otherwise(F.lit(0))))
+
+
 def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists: bool = True) -> ReplayParts:
-    """Build the shared tables of a replay.
+    """Build the shared tables of a replay, without running anything yet.
 
     ``events`` needs ``ip``, ``unix_time``, ``bseq`` and ``bclock``;
-    ``start_list`` is a bot list ``(ip, requests, added_time)``.  With
-    ``lists=False`` only the count tables are computed up front, for outputs
-    that never look at the bot list.
+    ``start_list`` is a bot list ``(ip, requests, added_time)``.  Outputs
+    about the bot list only need the addresses that can ever be on it; with
+    ``lists=False`` the window tables hold every address.
     """
     t = epoch_seconds("unix_time")
     counted = t.isNotNull() & F.col("ip").isNotNull()
-    # The only aggregate over the raw events; everything below reads it.
-    base = materialize(events.groupBy("ip", floor_to(t, cfg.window_s).alias("ws"), "bseq", "bclock").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.when(counted, t)).alias("max_t")))
-
-    batches = base.groupBy("bseq", "bclock").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.max("max_t").alias("max_t"))
+    # One row per batch: bounded by the time span / step, not by data volume.
+    batches = events.groupBy("bseq", "bclock").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.when(counted, t)).alias("max_t"))
     if cfg.watermark_s is not None:
-        # One row per batch: bounded by the time span / step, not by data volume.
         earlier = Window.orderBy("bseq").rowsBetween(UNBOUNDED, -1)
         batches = batches.withColumn("wm", F.max("max_t").over(earlier) - F.lit(cfg.watermark_s))
     else:
         batches = batches.withColumn("wm", F.lit(None).cast("bigint"))
 
-    keyed = base.filter(F.col("ip").isNotNull())
-    if cfg.watermark_s is not None:
-        keyed = keyed.join(batches.select("bseq", "wm"), "bseq", "left")
-        late = F.coalesce(F.col("ws") + F.lit(cfg.window_s) <= F.col("wm"), F.lit(False))
-    else:
-        late = F.lit(False)
-    has_window = F.col("ws").isNotNull()
-    keyed = (keyed.withColumn("late", has_window & late)
-             .withColumn("c", F.when(has_window & ~F.col("late"), F.col("rows")).otherwise(F.lit(0))))
+    keyed = (events.filter(F.col("ip").isNotNull())
+             .groupBy("ip", floor_to(t, cfg.window_s).alias("ws"), "bseq", "bclock").agg(F.count(F.lit(1)).alias("rows")))
+    if lists:
+        totals = keyed.filter(F.col("ws").isNotNull()).groupBy("ip", "ws").agg(F.sum("rows").alias("n"))
+        candidates = totals.filter(_is_hot(F.col("n"), cfg)).select("ip").union(start_list.select("ip")).distinct()
+        keyed = keyed.join(candidates, "ip")
+    keyed = _with_late(keyed, batches, cfg)
     cumulative = Window.partitionBy("ip", "ws").orderBy("bseq").rowsBetween(UNBOUNDED, 0)
     windows = (keyed.withColumn("n", F.sum("c").over(cumulative))
-               .withColumn("hot", has_window & (F.col("c") > 0) & _is_hot(F.col("n"), cfg)))
+               .withColumn("hot", F.col("ws").isNotNull() & (F.col("c") > 0) & _is_hot(F.col("n"), cfg)))
 
     per_batch = windows.groupBy("ip", "bseq", "bclock").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("c").cast("bigint").alias("counted"),
-        F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).cast("bigint").alias("late_rows"),
         F.max(F.when(F.col("hot"), F.col("n"))).alias("requests"))
     per_batch = (per_batch.withColumn("seen", F.col("counted") > 0)
                  .withColumn("hot", F.col("requests").isNotNull()))
@@ -145,9 +149,15 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists
         F.last(seen_clock, True).over(before).alias("prev_seen"),
         F.last(hot_clock, True).over(after).alias("next_hot"),
     )
-    if not lists:
-        return ReplayParts(cfg, events, batches, windows, ipb, start)
-    return ReplayParts(cfg, events, materialize(batches), windows, materialize(ipb), start)
+    return ReplayParts(cfg, events, batches, windows, ipb, start)
+
+
+def keep(parts: ReplayParts) -> ReplayParts:
+    """Compute the shared tables now, for outputs that read them several times.
+
+    They hold one row per batch, and per batch of an address that can be listed.
+    """
+    return replace(parts, batches=materialize(parts.batches), ip_batches=materialize(parts.ip_batches))
 
 
 def _listed_after(cfg: DetectorConfig) -> Column:
@@ -177,7 +187,7 @@ def _listed_before(cfg: DetectorConfig, prev_batch_clock: Column) -> Column:
 
 
 def ip_batch_labels(parts: ReplayParts) -> DataFrame:
-    """``(ip, bseq, is_bot)`` for every IP and batch with rows."""
+    """``(ip, bseq, is_bot)`` for every batch of the IPs that can be listed; all others never are."""
     return parts.ip_batches.select("ip", "bseq", _listed_after(parts.cfg).alias("is_bot"))
 
 
@@ -314,10 +324,13 @@ def late_rows(parts: ReplayParts) -> DataFrame:
 
 def batch_summary(parts: ReplayParts) -> DataFrame:
     """Per batch: rows, counted and late events, detections, releases, list size, flagged rows."""
+    traffic = parts.events.filter(F.col("ip").isNotNull()).groupBy(
+        floor_to(epoch_seconds("unix_time"), parts.cfg.window_s).alias("ws"), "bseq").agg(F.count(F.lit(1)).alias("rows"))
+    traffic = _with_late(traffic, parts.batches, parts.cfg).groupBy("bseq").agg(
+        F.sum("c").cast("bigint").alias("counted"),
+        F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).cast("bigint").alias("late"))
     ipb = parts.ip_batches.withColumn("is_bot", _listed_after(parts.cfg))
     per_batch = ipb.groupBy("bseq").agg(
-        F.sum("counted").cast("bigint").alias("counted"),
-        F.sum("late_rows").cast("bigint").alias("late"),
         F.count(F.when(F.col("hot"), F.lit(1))).alias("hot_ips"),
         F.sum(F.when(F.col("is_bot"), F.col("rows")).otherwise(0)).cast("bigint").alias("flagged"))
     changes = history(parts).groupBy(F.col("batch_time").alias("bclock")).agg(
@@ -325,6 +338,7 @@ def batch_summary(parts: ReplayParts) -> DataFrame:
         F.count(F.when(F.col("change") == "released", F.lit(1))).alias("released"))
     start_size = parts.start.select(F.count(F.lit(1))).scalar()
     joined = (parts.batches.select("bseq", "bclock", "rows")
+              .join(traffic, "bseq", "left")
               .join(per_batch, "bseq", "left")
               .join(changes, "bclock", "left")
               .na.fill(0, ["counted", "late", "hot_ips", "flagged", "added", "released"]))

@@ -111,17 +111,17 @@ def stream_registry_touch(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_history_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Every change the windowed detector makes to its list over the day."""
-    return RP.history(replay_click_events(spark, folder, WINDOWED_UNBOUNDED))
+    return RP.history(RP.keep(replay_click_events(spark, folder, WINDOWED_UNBOUNDED)))
 
 
 def registry_history_touch(spark: SparkSession, folder: str) -> DataFrame:
     """Every change the running-count detector makes to its list over the day."""
-    return RP.history(replay_click_events(spark, folder, RUNNING))
+    return RP.history(RP.keep(replay_click_events(spark, folder, RUNNING)))
 
 
 def stream_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch health of the windowed detector."""
-    return RP.batch_summary(replay_click_events(spark, folder, WINDOWED))
+    return RP.batch_summary(RP.keep(replay_click_events(spark, folder, WINDOWED)))
 
 
 def preset_label_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,8 @@ def preset_label_diff(spark: SparkSession, folder: str) -> DataFrame:
     running = RP.prepare(events, _start(spark, folder, RUNNING), RUNNING)
     lw = RP.ip_batch_labels(windowed).withColumnRenamed("is_bot", "is_bot_windowed")
     lr = RP.ip_batch_labels(running).withColumnRenamed("is_bot", "is_bot_running")
-    differ = lw.join(lr, ["ip", "bseq"], "inner").filter(F.col("is_bot_windowed") != F.col("is_bot_running"))
+    both = lw.join(lr, ["ip", "bseq"], "full_outer").na.fill(False, ["is_bot_windowed", "is_bot_running"])
+    differ = both.filter(F.col("is_bot_windowed") != F.col("is_bot_running"))
     return events.join(differ, ["ip", "bseq"], "inner").select(
         "batch_time", "ip", "category_id", "unix_time", "type", "is_bot_windowed", "is_bot_running")
 

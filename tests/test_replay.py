@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from botsift.config import RUNNING, WINDOWED
 from botsift.operators import registry as R
 from botsift.plans import replay
-from botsift.sources.tables import click_events, registry_entries
+from botsift.sources import logs, topic
+from botsift.sources.tables import click_events, click_messages, log_lines, registry_entries
 from tests.replay_model import simulate
 
 TABLE_SETS = ["sf0.001", "odd"]
@@ -122,3 +123,31 @@ def test_window_updates_match(spark, folder):
     got = sorted((r.batch_time, int(r.window_start.timestamp()), r.ip, r["count"])
                  for r in replay.stream_window_counts(spark, folder).collect())
     assert got == sorted(res.updates)
+
+
+@pytest.mark.parametrize("job,cfg", [
+    (replay.windowed_bot_detection, WINDOWED),
+    (replay.running_bot_detection, RUNNING),
+])
+def test_topic_labels_match_batch_by_batch_run(spark, folder, job, cfg):
+    records = topic.parse_records(click_messages(spark, folder)).select(
+        "topic_partition", "msg_offset", "ip", F.unix_seconds("unix_time").alias("t"), F.unix_seconds("log_time").alias("r"))
+    rows = [row.asDict() | {"bseq": (row.r // 5 + 1) * 5, "bclock": (row.r // 5 + 1) * 5} for row in records.collect()]
+    res = simulate(rows, _start(spark, folder, cfg.release == "touch"), threshold=cfg.threshold, inclusive=cfg.inclusive,
+                   ttl=cfg.ttl_s, watermark=cfg.watermark_s, release=cfg.release, window=cfg.window_s)
+    expected = Counter((rows[i]["topic_partition"], rows[i]["msg_offset"], rows[i]["bclock"], flag) for i, flag in res.labels)
+    got = Counter((r.topic_partition, r.msg_offset, r.batch_time, r.is_bot) for r in job(spark, folder).collect())
+    assert got == expected and len(got) > 0
+
+
+def test_log_labels_match_file_by_file_run(spark, folder):
+    lines = logs.parse_lines(logs.distinct_lines(log_lines(spark, folder))).select(
+        "file_path", "line_no", "ip", F.unix_seconds("unix_time").alias("t"), F.unix_seconds("file_mtime").alias("bclock"), "file_mtime")
+    rows = [row.asDict() for row in lines.collect()]
+    order = {name: n for n, (_, name) in enumerate(sorted({(row["file_mtime"], row["file_path"]) for row in rows}))}
+    rows = [row | {"bseq": order[row["file_path"]]} for row in rows]
+    cfg = replay.WINDOWED_UNBOUNDED
+    res = simulate(rows, _start(spark, folder, False), threshold=cfg.threshold, inclusive=cfg.inclusive, ttl=cfg.ttl_s,
+                   release=cfg.release, window=cfg.window_s)
+    expected = {(rows[i]["file_path"], rows[i]["line_no"]): flag for i, flag in res.labels}
+    assert {(r.file_path, r.line_no): r.is_bot for r in replay.log_backfill_labels(spark, folder).collect()} == expected
