@@ -1,13 +1,16 @@
 """Approximate traffic statistics with bounded memory per group.
 
 These use Spark's built-in sketches: HyperLogLog++ for distinct counts
-(``approx_count_distinct``) and the Greenwald-Khanna summary for quantiles
-(``percentile_approx``).  Both merge partial sketches across tasks, so they
-run in one pass with a fixed footprint per group however many rows it has.
+(``approx_count_distinct``), a frequent-items sketch (``approx_top_k``) and the
+Greenwald-Khanna summary for quantiles (``percentile_approx``).  All merge
+partial sketches across tasks, so they run in one pass with a fixed footprint
+per group however many rows it has.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from botsift.functions.timecols import epoch_seconds, floor_to
 from botsift.operators.windows import hot_condition, is_counted, window_counts
 
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
+TRACKED_IPS = 20_000  # IPs that the frequent-items sketch holds
 QUANTILE_ACCURACY = 10000  # quantile rank error is 1 / accuracy of the row count
 
 
@@ -27,17 +31,17 @@ def distinct_ips_per_window(events: DataFrame, window_s: int = 10, rsd: float =
                       F.col("distinct_ips").cast("double").alias("distinct_ips"))
 
 
-def heavy_hitters(events: DataFrame, support: float = 0.01) -> DataFrame:
-    """IPs sending at least ``support`` of all counted events, with their counts and shares.
+def heavy_hitters(events: DataFrame, support: float = 0.01, tracked: int = TRACKED_IPS) -> DataFrame:
+    """IPs sending at least ``support`` of all counted events, with their estimated counts and shares.
 
-    Per-IP counts are partially aggregated in every task, so a dominant IP is
-    one row per task before the shuffle; the total is a scalar subquery over
-    the same aggregate.
+    One pass with a frequent-items sketch, which holds at most ``tracked`` IPs however many there are. It never
+    undercounts an IP that it reports, and overcounts by a few rows in each ``tracked`` at most.
     """
-    per_ip = events.filter(is_counted()).groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
-    total = per_ip.select(F.sum("n")).scalar()
-    return per_ip.filter(F.col("n") >= F.lit(support) * total).select(
-        "ip", F.col("n").cast("double").alias("est_events"), (F.col("n") / total).alias("share"))
+    top = events.filter(is_counted()).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(ip, {math.ceil(2 / support)}, {tracked})").alias("top"))
+    share = F.col("count") / F.col("total")
+    return top.select("total", F.inline("top")).filter(share >= support).select(
+        F.col("item").alias("ip"), F.col("count").cast("double").alias("est_events"), share.alias("share"))
 
 
 def quantiles(values: DataFrame, column: str, qs, accuracy: int = QUANTILE_ACCURACY,

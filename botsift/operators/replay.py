@@ -160,7 +160,7 @@ def keep(parts: ReplayParts) -> ReplayParts:
     return replace(parts, batches=materialize(parts.batches), ip_batches=materialize(parts.ip_batches))
 
 
-def _listed_after(cfg: DetectorConfig) -> Column:
+def listed_after(cfg: DetectorConfig) -> Column:
     """Whether the IP is on the list after the current (IP, batch) row's update."""
     ttl = F.lit(cfg.ttl_s)
     a0, listed0 = F.col("a0"), F.col("listed0")
@@ -188,7 +188,7 @@ def _listed_before(cfg: DetectorConfig, prev_batch_clock: Column) -> Column:
 
 def ip_batch_labels(parts: ReplayParts) -> DataFrame:
     """``(ip, bseq, is_bot)`` for every batch of the IPs that can be listed; all others never are."""
-    return parts.ip_batches.select("ip", "bseq", _listed_after(parts.cfg).alias("is_bot"))
+    return parts.ip_batches.select("ip", "bseq", listed_after(parts.cfg).alias("is_bot"))
 
 
 def label_rows(parts: ReplayParts) -> DataFrame:
@@ -329,7 +329,7 @@ def batch_summary(parts: ReplayParts) -> DataFrame:
     traffic = _with_late(traffic, parts.batches, parts.cfg).groupBy("bseq").agg(
         F.sum("c").cast("bigint").alias("counted"),
         F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0)).cast("bigint").alias("late"))
-    ipb = parts.ip_batches.withColumn("is_bot", _listed_after(parts.cfg))
+    ipb = parts.ip_batches.withColumn("is_bot", listed_after(parts.cfg))
     per_batch = ipb.groupBy("bseq").agg(
         F.count(F.when(F.col("hot"), F.lit(1))).alias("hot_ips"),
         F.sum(F.when(F.col("is_bot"), F.col("rows")).otherwise(0)).cast("bigint").alias("flagged"))

@@ -10,16 +10,21 @@ whatever the number of batches.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.config import RUNNING, SWEEP, TOUCH, WINDOWED, DetectorConfig
-from botsift.functions.timecols import epoch_seconds
+from botsift.functions.timecols import epoch_seconds, floor_to
 from botsift.operators import registry as R
 from botsift.operators import replay as RP
 from botsift.operators import windows as W
+from botsift.scratch import new_path
+from botsift.session import materialize
 from botsift.sources import logs, topic
 from botsift.sources.tables import click_events, click_messages, labelled_events, log_lines, registry_entries
+from botsift.streaming.store import PartTable
 
 STEP_S = 5
 # The windowed detector without a watermark, as the backfill and the
@@ -88,15 +93,27 @@ def stream_label_events(spark: SparkSession, folder: str, policy: str = SWEEP) -
     return _labels(replay_click_events(spark, folder, cfg))
 
 
+def _by_hour(labels: DataFrame) -> DataFrame:
+    """Labelled events with the hour of their batch, the part of the labelled table that they go to."""
+    return labels.withColumn("batch_hour", floor_to(F.col("batch_time"), 3600))
+
+
 def sink_labelled_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled-events table after the whole windowed stream: every event once."""
-    return stream_label_events(spark, folder, SWEEP)
+    """Write the whole windowed stream to a new labelled-events table, an hour of batches as one part, and read it."""
+    labels = _by_hour(stream_label_events(spark, folder, SWEEP))
+    table = PartTable(new_path(spark, "labelled"), "batch_hour")
+    table.append(labels)
+    return table.read(spark, labels.schema).select(*LABEL_COLUMNS)
 
 
 def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled-events table of a run stopped and restarted from its checkpoint,
-    which equals one uninterrupted run."""
-    return stream_label_events(spark, folder, SWEEP)
+    """Write the labelled-events table in two runs: one that stops after half of the time, and one that goes on."""
+    labels = _by_hour(stream_label_events(spark, folder, SWEEP))
+    table = PartTable(new_path(spark, "labelled"), "batch_hour")
+    span = _events(spark, folder).select(((F.min("batch_time") + F.max("batch_time")) / 2).alias("middle"))
+    table.append(labels.filter(F.col("batch_hour") < span.scalar()))
+    table.append(labels)
+    return table.read(spark, labels.schema).select(*LABEL_COLUMNS)
 
 
 def stream_registry_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +131,11 @@ def registry_history_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return RP.history(RP.keep(replay_click_events(spark, folder, WINDOWED_UNBOUNDED)))
 
 
+def registry_history_windowed_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change to the windowed detector's list when late events are not counted, as in live running."""
+    return RP.history(RP.keep(replay_click_events(spark, folder, WINDOWED)))
+
+
 def registry_history_touch(spark: SparkSession, folder: str) -> DataFrame:
     """Every change the running-count detector makes to its list over the day."""
     return RP.history(RP.keep(replay_click_events(spark, folder, RUNNING)))
@@ -137,21 +159,39 @@ def preset_label_diff(spark: SparkSession, folder: str) -> DataFrame:
         "batch_time", "ip", "category_id", "unix_time", "type", "is_bot_windowed", "is_bot_running")
 
 
-DAY_START = 1772409600  # 2026-03-02 00:00 UTC, the stored day
+DAY = date(2026, 3, 2)  # the stored day, in UTC
+
+
+def by_day(labelled: DataFrame) -> DataFrame:
+    """Labelled events with their UTC day, the part of the day-by-day table that they belong to."""
+    return labelled.withColumn("day", F.date_from_unix_date(F.floor(epoch_seconds("unix_time") / 86400).cast("int")))
+
+
+def overwrite_day(table: PartTable, labels: DataFrame, day: date) -> None:
+    """Put the labelled events of one day in place of those that the table holds for it; other days stay as they are."""
+    rows = materialize(by_day(labels).filter(F.col("day") == F.lit(day)))
+    if rows.isEmpty():  # there is no new part to take the old one's place
+        rows.drop("day").write.mode("overwrite").parquet(f"{table.root}/day={day}")
+    else:
+        table.replace(rows)
 
 
-def replace_day(stored: DataFrame, rows: DataFrame, day_start: int, day_s: int = 86400) -> DataFrame:
-    """The labelled table with one UTC day's rows replaced by ``rows``."""
-    t = epoch_seconds("unix_time")
-    other_days = stored.filter(~((t >= day_start) & (t < day_start + day_s)))
-    return other_days.unionByName(rows.select(*stored.columns))
+def labelled_day_overwrite(spark: SparkSession, folder: str, day: date = DAY) -> DataFrame:
+    """Lay out the labelled events by day, write the backfilled day over its stored rows, and read the table."""
+    stored = by_day(labelled_events(spark, folder))
+    table = PartTable(new_path(spark, "by-day"), "day")
+    table.replace(stored)
+    overwrite_day(table, backfill_windowed_labels(spark, folder).drop("batch_time"), day)
+    return table.read(spark, stored.schema).drop("day")
 
 
-def labelled_day_overwrite(spark: SparkSession, folder: str, day_start: int = DAY_START) -> DataFrame:
-    """The labelled-events table after writing the backfilled day over its stored rows."""
-    stored = labelled_events(spark, folder)
-    backfill = backfill_windowed_labels(spark, folder).drop("batch_time")
-    return replace_day(stored, backfill, day_start)
+def append_to_labelled_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the topic's labelled events to a table that holds the stored ones, an hour of batches as one part."""
+    stored = labelled_events(spark, folder).withColumn("batch_hour", F.lit(None).cast("bigint"))
+    table = PartTable(new_path(spark, "labelled"), "batch_hour")
+    table.replace(stored)
+    table.append(_by_hour(windowed_bot_detection(spark, folder)).select(*stored.columns))
+    return table.read(spark, stored.schema).drop("batch_hour")
 
 
 def log_backfill_labels(spark: SparkSession, folder: str) -> DataFrame:

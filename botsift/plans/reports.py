@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botsift.operators import reports as RP
+from botsift.operators.labels import restate
 from botsift.sources.tables import labelled_events
 
 
@@ -64,3 +65,18 @@ SELECT threshold, tp, fp, fn, tn,
   CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall,
   CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) END AS f1
 FROM grid"""
+
+
+def restate_stored_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored flags with hindsight: what a bot sent before it was listed counts as bot traffic too."""
+    return restate(labelled_events(spark, folder))
+
+
+RESTATE_STORED_FLAGS_SQL = """
+WITH hot AS (
+  SELECT ip, epoch_us(unix_time) // 10000000 * 10 AS ws FROM labelled_events GROUP BY ip, ws HAVING count(*) >= 20
+)
+SELECT *, is_bot OR EXISTS (
+  SELECT 1 FROM hot WHERE hot.ip = e.ip AND ws * 1000000 <= epoch_us(unix_time) AND epoch_us(unix_time) <= (ws + 610) * 1000000
+) AS is_bot_final
+FROM labelled_events e"""

@@ -53,9 +53,15 @@ def stream_log_folder(spark: SparkSession, path: str, files_per_batch: int = 1)
     return _split_files(_file_rows(reader, path))
 
 
+def stream_log_lines(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """The lines of new finished log files as they land, for shipping: large files are split, lines have no number."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n")
+    return reader.text(path).withColumnRenamed("value", "line")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_path, line_no): a file landed twice counts once."""
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.distinct()  # unlike dropDuplicates on the key, it needs no sort
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ batch never overwrites the snapshot it reads: batch ``n`` reads ``n - 1``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsift.operators.registry import REGISTRY_SCHEMA
 
@@ -75,3 +76,29 @@ class BatchTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.fmt).load(self.root)
+
+
+class PartTable:
+    """A Parquet table in one folder per value of a column.
+
+    A write replaces the parts that its rows belong to and no others. Spark moves them into place when all tasks have
+    ended, so a write that fails changes nothing and one that is repeated adds nothing.
+    """
+
+    def __init__(self, root: str, part: str):
+        self.root = root
+        self.part = part
+
+    def replace(self, rows: DataFrame) -> None:
+        (rows.hint("rebalance", self.part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.part).parquet(self.root))
+
+    def append(self, rows: DataFrame) -> None:
+        """Write the parts that the table doesn't have yet; a run that was stopped goes on where it ended."""
+        if _exists(rows.sparkSession, self.root):
+            done = self.read(rows.sparkSession, rows.schema).select(F.col(self.part).alias("_done")).distinct()
+            rows = rows.join(done, F.col(self.part).eqNullSafe(F.col("_done")), "left_anti")
+        self.replace(rows)
+
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        return spark.read.schema(schema).parquet(self.root)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsift.plans import approx, detection, model, replay
-from botsift.sources.tables import click_events, labelled_events
+from botsift.sources.tables import click_events
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -88,15 +88,12 @@ def test_hot_window_estimate_never_misses(spark, folder):
     assert all(got[k] >= exact[k] for k in got)
 
 
-def test_day_overwrite_is_idempotent(spark, folder):
-    once = replay.labelled_day_overwrite(spark, folder)
-    stored = labelled_events(spark, folder)
-    backfill = replay.backfill_windowed_labels(spark, folder).drop("batch_time")
-    twice = replay.replace_day(once, backfill, replay.DAY_START)
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    t = F.unix_seconds("unix_time")
-    other = stored.filter((t < replay.DAY_START) | (t >= replay.DAY_START + 86400))
-    assert once.count() == other.count() + backfill.count()
+def test_arrival_delay_quantiles_within_rank_bounds(spark, folder):
+    delays = [r.d / 1e6 for r in click_events(spark, folder).filter("unix_time IS NOT NULL").select(
+        (F.unix_micros("received_at") - F.unix_micros("unix_time")).alias("d")).collect()]
+    for r in approx.approx_arrival_delay_quantiles(spark, folder).collect():
+        below, upto = sum(d < r.delay_s for d in delays), sum(d <= r.delay_s for d in delays)
+        assert below - 0.001 * len(delays) - 1 <= r.q * len(delays) <= upto + 0.001 * len(delays) + 1
 
 
 def test_preset_diff_rows_disagree(spark, folder):
@@ -111,7 +108,7 @@ def test_preset_diff_rows_disagree(spark, folder):
 def test_classifier_reports_metrics_and_scores_every_ip(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     metrics = {r.metric: r.value for r in model.bot_classifier_train(spark, folder).collect()}
-    assert 0.0 <= metrics["accuracy"] <= 1.0 and metrics["test_ips"] > 0
+    assert metrics["auc"] > 0.75 and metrics["accuracy"] > 0.9 and metrics["test_ips"] > 0
     scored = model.bot_score_ips(spark, folder)
     ips = click_events(spark, folder).filter(F.col("ip").isNotNull() & F.col("unix_time").isNotNull())
     assert scored.count() == ips.select("ip").distinct().count()

@@ -90,6 +90,7 @@ def test_final_list_matches(spark, folder, job, cfg):
 @pytest.mark.parametrize("job,cfg", [
     (replay.registry_history_sweep, replay.WINDOWED_UNBOUNDED),
     (replay.registry_history_touch, RUNNING),
+    (replay.registry_history_windowed_watermark, WINDOWED),
 ])
 def test_history_matches(spark, folder, job, cfg):
     _, res = _model(spark, folder, cfg)

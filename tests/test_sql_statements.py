@@ -8,9 +8,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from botsift.plans import detection, ingest, registry, reports
+from botsift.plans import detection, ingest, registry, reports, tuning
 
-TABLES = ("click_events", "click_messages", "log_lines", "registry_entries", "labelled_events")
+TABLES = ("click_events", "click_messages", "log_lines", "registry_entries", "labelled_events", "log_deliveries")
 
 CASES = [
     (detection.window_counts, detection.WINDOW_COUNTS_SQL),
@@ -45,6 +45,8 @@ CASES = [
     (reports.top_flagged_ips, reports.TOP_FLAGGED_IPS_SQL),
     (reports.hourly_bot_share, reports.HOURLY_BOT_SHARE_SQL),
     (reports.threshold_agreement, reports.THRESHOLD_AGREEMENT_SQL),
+    (reports.restate_stored_flags, reports.RESTATE_STORED_FLAGS_SQL),
+    (tuning.watermark_choice_by_host, tuning.WATERMARK_CHOICE_BY_HOST_SQL),
 ]
 
 
