@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botsift.llm.storage import open_folder
+from botsift.scratch import open_folder
 
 BLOCK_IDS = 4 << 20
 

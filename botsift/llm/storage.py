@@ -1,35 +1,10 @@
-"""Tables and files that the operators keep between two steps.
-
-They lie in a folder of their own below ``spark.checkpoint.dir``, which the
-driver and all executors share. The folder is made once per process and removed
-when the process ends, so results that still read from it stay valid until then.
-"""
+"""Tables that the operators keep between two steps."""
 
 from __future__ import annotations
 
-import atexit
-import contextlib
-import uuid
-
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-
-from botsift.session import checkpoint_root
-
-_made: dict[str, str] = {}
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """This process's folder for intermediate data, as a URI or path that executors can reach too."""
-    root = checkpoint_root(spark)
-    if root not in _made:
-        _made[root] = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
-        atexit.register(_remove, _made[root])
-    return _made[root]
+from pyspark.sql import DataFrame
 
-
-def new_path(spark: SparkSession, name: str) -> str:
-    return f"{scratch_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+from botsift.scratch import new_path
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -37,14 +12,3 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's URI or plain path, and the path within it."""
-    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
-
-
-def _remove(folder: str) -> None:
-    with contextlib.suppress(OSError):  # it may never have been written to
-        files, path = open_folder(folder)
-        files.delete_dir(path)

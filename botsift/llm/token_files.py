@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm.batches import limit_batches, text_slices, utf8
-from botsift.llm.storage import open_folder
 from botsift.llm.tokens import ID_BYTES, encoder
+from botsift.scratch import open_folder
 
 MAGIC = b"TOKFILE1"
 FOOTER = struct.Struct("<8sQIQQ")
