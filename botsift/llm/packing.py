@@ -150,15 +150,12 @@ class Places:
         return sequences, offsets
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, digest=None) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Encode each document, append `end_id` and cut what is longer than `capacity`.
 
-    Returns doc_id, piece (from 0), start (ids of the document before it), length and ids, little-endian as uint32, or
-    `digest(ids)` as ids_digest (long). Null texts are empty; other columns of the documents are left out.
-    `task` and `rank` number the pieces of a length.
+    Returns doc_id, piece (from 0), start (ids of the document before it), length and ids, little-endian as uint32. Null
+    texts are empty; other columns of the documents are left out. `task` and `rank` number the pieces of a length.
     """
-    out = "ids_digest long" if digest else "ids binary"
-
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, ranks, end = TaskContext.get().partitionId(), defaultdict(int), end_id.to_bytes(ID_BYTES, "little")
         step = capacity * ID_BYTES
@@ -173,19 +170,19 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
                     pieces.append(piece)
                     starts.append(start // ID_BYTES)
                     sizes.append(size)
-                    values.append(digest(part) if digest else part)
+                    values.append(part)
                     order.append(ranks[size])
                     ranks[size] += 1
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(parents)), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(values, pa.int64() if digest else pa.binary()),
+                 pa.array(sizes, pa.int64()), pa.array(values, pa.binary()),
                  pa.array([task] * len(parents), pa.int32()), pa.array(order, pa.int64())],
-                ["doc_id", "piece", "start", "length", out.split()[0], "task", "rank"])
+                ["doc_id", "piece", "start", "length", "ids", "task", "rank"])
 
     limit_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, {out}, task int, rank long")
+        cut, f"doc_id {kind}, piece int, start long, length long, ids binary, task int, rank long")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -44,9 +44,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens: the place and CRC-32 of every piece."""
-    pieces = packing.token_pieces(documents_of(spark, folder), tokenizer_file(), TEXT_END, SEQUENCE_TOKENS, zlib.crc32)
+    pieces = packing.token_pieces(documents_of(spark, folder), tokenizer_file(), TEXT_END, SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", F.col("ids_digest").alias("ids_crc32"), "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,6 @@ with; between stages the documents are written to the shared folder and read aga
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file(), TEXT_END, SEQUENCE_TOKENS, zlib.crc32)
+    """The token ids of every piece of every document and its place in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(docs, tokenizer_file(), TEXT_END, SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 

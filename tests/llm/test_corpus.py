@@ -86,6 +86,18 @@ def test_packing_holds_every_piece_once_in_few_bins(seed):
     assert sum(n for _, n in bins) <= min(sum(n for _, n in packing.best_fit(counts, 100)), 11 / 9 * least + 1)
 
 
+def test_packed_sequences_hold_the_ids_of_all_documents(spark, documents, texts, data_dir):
+    rows = corpus_pipeline.pack_sequences(spark, documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), data_dir).collect()
+    sequences, found = collections.defaultdict(bytes), collections.defaultdict(bytes)
+    for row in sorted(rows, key=lambda row: (row.sequence_id, row.offset)):
+        assert len(sequences[row.sequence_id]) == 4 * row.offset and len(row.ids) == 4 * row.length
+        sequences[row.sequence_id] += row.ids
+    assert max(map(len, sequences.values())) <= 4 * 2048
+    for row in sorted(rows, key=lambda row: row.start):
+        found[row.doc_id] += sequences[row.sequence_id][4 * row.offset:4 * (row.offset + row.length)]
+    assert found == {i: encoder(tokenizer_file())._plain(text or "") + bytes(4) for i, text in enumerate(texts)}
+
+
 def test_near_duplicates_link_like_all_pairs(documents, texts):
     rows = simhash.near_duplicate_groups(documents).collect()
     points = [row.fingerprint for row in rows]
