@@ -8,11 +8,15 @@ Neighbouring starts with the same anchor travel together as one piece of text. E
 and passes on just one copy of what repeats inside it, so a passage of a million documents reaches the next step about
 once per batch. The rest is range-partitioned by the anchor's leading bytes, with splitters that Spark samples, and
 every range is sorted again: that compares across the boundaries of batches. Equal leading bytes never lie in two ranges.
+
+Strings that reach over the edge of a very common passage share its anchor but differ from document to document. Where an
+anchor has too many strings left to sort in one task, each gets a 128-bit digest instead, and equal digests are counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -29,6 +33,7 @@ ANCHOR = 32  # a power of two
 WORD = 8  # bytes that the sort looks at together
 SLICE = 2 << 20  # bytes of text whose anchors are sought together
 SORTED = 1_500_000  # starts that are sorted together, if anchors allow
+CROWDED = 100_000  # starts of one anchor that are still sorted in one task
 
 _values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -93,6 +98,30 @@ def _spread(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def split_crowded(pieces: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Pieces whose anchor has at most `most` starts, and digest, first and n of the repeated strings of all other anchors.
+
+    Equal strings have equal anchors, so none is split between the two.
+    """
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1_000):
+                rows = batch.slice(at, 1_000)
+                n = rows.column("n").to_numpy()
+                keys = [blake2b(piece[i:i + length], digest_size=16).digest()
+                        for piece, k in zip(rows.column("piece").to_pylist(), n.tolist()) for i in range(k)]
+                yield pa.RecordBatch.from_arrays([
+                    rows.column("digest").take(pa.array(np.repeat(np.arange(len(n)), n))),
+                    pa.array(_spread(rows.column("first").to_numpy(), n)), pa.array(keys, pa.binary())], ["digest", "first", "key"])
+
+    crowded = store(pieces.groupBy("anchor").agg(F.sum("n").alias("starts")).where(F.col("starts") > most).select("anchor"), "crowded")
+    strings = store(pieces.join(crowded, "anchor", "left_semi").select("digest", "first", "n", "piece").mapInArrow(
+        digests, "digest binary, first long, key binary"), "strings")
+    again = strings.groupBy("key").count().where("count > 1").select("key")
+    return (pieces.join(crowded, "anchor", "left_anti"),
+            strings.join(again, "key", "left_semi").select("digest", "first", F.lit(1).cast("long").alias("n")))
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Places of strings of `length` bytes that also start elsewhere, for texts given as `digest` (binary) and `text`.
 
@@ -174,9 +203,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         F.collect_set(F.struct("anchor", "first", "n")).alias("pieces"))
     pieces = store(long.join(shared, "digest").select("digest", "text", "pieces").mapInArrow(
         cut, "digest binary, first long, n long, anchor long, piece binary"), "pieces")
-    left = pieces.where("piece IS NOT NULL")
+    left, counted = split_crowded(pieces.where("piece IS NOT NULL"), length, CROWDED)
     ranges = left.repartitionByRange("anchor").sortWithinPartitions("anchor")
-    return pieces.where("piece IS NULL").select("digest", "first", "n").unionByName(
+    return pieces.where("piece IS NULL").select("digest", "first", "n").unionByName(counted).unionByName(
         ranges.mapInArrow(compare, "digest binary, first long, n long"))
 
 

@@ -132,6 +132,22 @@ def test_repeats_are_cut_like_by_comparing_all_strings(documents):
         assert row.n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_strings_at_the_edges_of_a_common_passage_are_not_sorted_in_one_task(spark, texts, documents, monkeypatch):
+    rng = random.Random(5)
+    edge = lambda: "".join(rng.choice("abcdef ") for _ in range(80))
+    common = texts[0][:100]
+    pieces = [(bytes([i]), 5, 81, 1, (edge() + common).encode()[:144]) for i in range(100)]
+    pieces += [(b"x", 7, 81, 1, pieces[3][4]), (b"y", 0, 2, 2, b"z" * 65)]
+    left, counted = repeats.split_crowded(spark.createDataFrame(pieces, "digest binary, first long, n long, anchor long, piece binary"), 64, 1_000)
+    assert [bytes(row.digest) for row in left.collect()] == [b"y"]
+    found = collections.Counter((bytes(row.digest), row.first) for row in counted.collect())
+    values = {(digest, first + i): piece[i:i + 64] for digest, first, n, anchor, piece in pieces[:-1] for i in range(n)}
+    times = collections.Counter(values.values())
+    assert found == {place: 1 for place, value in values.items() if times[value] > 1}
+    monkeypatch.setattr(repeats, "CROWDED", 0)  # now every anchor counts as crowded
+    test_repeats_are_cut_like_by_comparing_all_strings(documents)
+
+
 def test_changed_benchmark_passages_are_found(spark, texts):
     item = " ".join(texts[0].replace("ß", "s").split()[:40])
     words = item.split()
