@@ -1,7 +1,7 @@
 """Main text of web pages, found where most pages of a host have theirs.
 
-A page's containers are scored by the text that they hold directly, links counting against them. Each page votes for
-the path of its best container, written with tags and classes but without numbers, so that all pages of a template
+A page's containers are scored by the text that they hold directly, links counting against them. The best one may be just
+a section, list or table of the article, so the article around it is taken. Each page votes for the path of that container, written with tags and classes but without numbers, so that all pages of a template
 share it. The path with most votes on a host is then used for every page there; a page that lacks it uses its own.
 """
 
@@ -95,7 +95,10 @@ class Page(HTMLParser):
             self.linked += len(data) if self.link else 0
 
     def best(self) -> str:
-        """The path of the container that holds most text: its own blocks count fully, those one level down by half."""
+        """The path of the article around the container that holds most text.
+
+        A container's own blocks count fully, those one level down by half.
+        """
         scores: dict[tuple[str, ...], float] = defaultdict(float)
         for path, beside, text, linked in self.blocks:
             if not beside:
@@ -103,7 +106,23 @@ class Page(HTMLParser):
                 scores[path] += score
                 if len(path) > 1:
                     scores[path[:-1]] += score / 2
-        return " ".join(max(scores, key=lambda path: (scores[path], len(path)))) if scores else ""
+        return " ".join(self.whole(max(scores, key=lambda path: (scores[path], len(path))))) if scores else ""
+
+    def whole(self, path: tuple[str, ...]) -> tuple[str, ...]:
+        """The outermost article element around a container.
+
+        Without one, it is the outermost container with text of its own, if what it adds is mostly not links.
+        """
+        around = [path[:n] for n in range(1, len(path) + 1)]
+        for outer in around:
+            if outer[-1].partition(".")[0] == "article":
+                return outer
+        for outer in around[:-1]:
+            added = [(own == outer, len(text) - 2 * linked) for own, beside, text, linked in self.blocks
+                     if not beside and own[:len(outer)] == outer and own[:len(path)] != path]
+            if sum(n for direct, n in added if direct) > 0 and sum(n for _, n in added) > 0:
+                return outer
+        return path
 
     def text(self, path: str) -> str:
         """The blocks in containers of this path, without what stands beside the article."""

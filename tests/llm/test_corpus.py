@@ -167,6 +167,14 @@ def test_main_text_uses_the_path_of_the_host(spark):
     assert (texts[8], texts[9], texts[10]) == ("Short", "", "plain <text")
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+@pytest.mark.parametrize("inner", ["<section><p>{}</p></section>", "<ul><li>{}</li></ul>", "<table><tr><td>{}</td></tr></table>"])
+def test_long_parts_do_not_replace_their_article(outer, inner):
+    long = " ".join(["word"] * 99)
+    page = main_text.Page(f"<body><nav>menu</nav><{outer}><h1>Title</h1><p>Intro</p>{inner.format(long)}</{outer}><div class=x><p>teaser</p></div></body>")
+    assert page.text(page.best()) == f"Title\nIntro\n{long}"
+
+
 def test_text_statistics():
     assert quality_rules._measure("a b c\na b c\nÉ# x\n".encode())[:5] == (8, 9, 1, 1, 6)
     assert quality_rules._measure(b"") == (0,) * 7
