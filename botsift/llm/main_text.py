@@ -22,7 +22,8 @@ from botsift.llm.storage import store
 CONTAINERS = set("html body main article section div center aside nav header footer form fieldset dialog table thead tbody tfoot tr "
                  "td th ul ol dl figure details".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address hr summary legend".split())
-SILENT = set("script style noscript template title head iframe object svg math button select textarea option label canvas audio video".split())
+SILENT = set("script style noscript template title iframe object svg math button select datalist textarea option label canvas audio video".split())
+UNCLOSED = {tag: re.compile(rf"<(/?){tag}\b", re.IGNORECASE) for tag in ("button", "option", "label")}  # often without end tag
 ASIDE = set("nav aside footer form dialog".split())
 HEADINGS = {"h1", "h2", "h3"}
 ASIDE_NAMES = re.compile(
@@ -38,6 +39,7 @@ class Page(HTMLParser):
         self.blocks: list[tuple[tuple[str, ...], bool, str, int]] = []
         self.open: list[tuple[str, str, bool]] = []  # tag, tag with classes, beside the article
         self.silent: str | None = None
+        self.until_block = False  # the silent element has no end tag
         self.parts: list[str] = []
         self.linked, self.link, self.heading = 0, False, False
         self.feed(html)
@@ -51,8 +53,12 @@ class Page(HTMLParser):
             self.blocks.append((tuple(name for _, name, _ in self.open), beside, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def updatepos(self, i, j) -> int:
+        self.at = j  # where the tag at hand begins; lines don't matter
+        return j
+
     def handle_starttag(self, tag, attributes) -> None:
-        if self.silent:
+        if self.silent and not (self.until_block and tag in BLOCKS):
             return
         if tag in BLOCKS:
             self.flush()
@@ -60,6 +66,8 @@ class Page(HTMLParser):
             self.heading = tag in HEADINGS
         if tag in SILENT:
             self.silent = tag
+            following = UNCLOSED[tag].search(self.rawdata, self.at + 1) if tag in UNCLOSED else None
+            self.until_block = tag in UNCLOSED and not (following and following[1])
         elif tag == "a":
             self.link = True
         elif tag in ("br", "img", "wbr"):
@@ -77,9 +85,10 @@ class Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag) -> None:
-        if self.silent:
+        if self.silent and not (self.until_block and tag in BLOCKS):
             self.silent = None if tag == self.silent else self.silent
             return
+        self.silent = None
         if tag in BLOCKS:
             self.flush()
             self.heading = False

@@ -175,6 +175,14 @@ def test_long_parts_do_not_replace_their_article(outer, inner):
     assert page.text(page.best()) == f"Title\nIntro\n{long}"
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>no</title><meta charset=utf-8><body>", "<head><title>no</title>", "<form><label>no</form>", "<p><button>no<p>",
+    "<label><div>no</div></label>", "<option>no<option>no", "<datalist><option value=no></datalist>"])
+def test_left_out_end_tags_do_not_silence_the_page(start):
+    page = main_text.Page(f"<html>{start}<article><h1>Title</h1><p>Text</p></article>")
+    assert page.text(page.best()) == "Title\nText"
+
+
 def test_text_statistics():
     assert quality_rules._measure("a b c\na b c\nÉ# x\n".encode())[:5] == (8, 9, 1, 1, 6)
     assert quality_rules._measure(b"") == (0,) * 7
