@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -10,11 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm import decontamination, main_text, packing, passages, quality_rules, repeats, simhash, token_files, toxicity
+from botsift.llm import (
+    centroids, decontamination, main_text, packing, passages, quality_rules, repeats, shards, simhash, token_files, toxicity)
+from botsift.llm.storage import store
 from botsift.scratch import new_path
 from botsift.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+SHARDS = 16
 TEXT_END, FILE_END = 0, 2  # ids that end a document in packed sequences and in token files
 
 
@@ -97,3 +101,24 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return kept.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept.bytes")).alias("n_removed"),
                        "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay all documents out in 16 shards of equal bytes, a byte being added to each text, and digest what lies where."""
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
+    placed = shards.into_shards(documents_of(spark, folder), "doc_id", size, SHARDS)
+    return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable embedding, how far it is from the centroid, and how tight the clusters are."""
+    vectors = read_table(spark, folder, "embeddings", ("vec_id", "embedding"))
+    start = F.sha2(F.concat(F.lit("3:"), F.col("key").cast("string")).cast("binary"), 256)
+    members, found = centroids.cluster(vectors, "vec_id", "embedding", start)
+    members = store(members, "members")
+    digests = [(number, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest()) for number, row in enumerate(found.tolist())]
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return members.join(inertia, "cluster").select(
+        F.col("key").alias("vec_id"), "cluster", "distance", "cluster_inertia", members.select(F.sum("distance")).scalar().alias("inertia"), "centroid_sha256")
