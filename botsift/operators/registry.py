@@ -102,6 +102,14 @@ def step(registry: DataFrame, detections: DataFrame, seen: DataFrame | None, now
     return upsert(registry.join(gone, "ip", "left_anti"), detections, now)
 
 
+def changes(registry: DataFrame, detections: DataFrame, seen: DataFrame | None, now: int,
+            ttl_s: int = 600, release: str = SWEEP) -> DataFrame:
+    """What one batch changes in the list: its rows with ``listed``, false for released ones."""
+    gone = released(registry, detections, seen, now, ttl_s, release)
+    return (gone.select(*REGISTRY_COLUMNS, F.lit(False).alias("listed"))
+            .unionByName(upsert(empty_registry(registry.sparkSession), detections, now).withColumn("listed", F.lit(True))))
+
+
 def prefix_diff(windowed: DataFrame, running: DataFrame) -> DataFrame:
     """IPs listed by one list only, or by both with different ``added_time``."""
     w = windowed.select("ip", F.lit(True).alias("in_windowed"), F.col("added_time").alias("added_time_windowed"))

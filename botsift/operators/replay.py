@@ -46,10 +46,12 @@ from pyspark.sql import functions as F
 
 from botsift.config import SWEEP, TOUCH, DetectorConfig
 from botsift.functions.timecols import batch_time, epoch_seconds, floor_to
+from botsift.operators.screen import bloom_filter
 from botsift.operators.windows import hot_condition
 from botsift.session import materialize
 
 UNBOUNDED = Window.unboundedPreceding
+COUNTS_SCHEMA = "ip string, ws bigint, n bigint"  # events counted per address and window start
 
 
 def with_batches(events: DataFrame, arrival_col: str, step_s: int = 5) -> DataFrame:
@@ -72,6 +74,7 @@ class ReplayParts:
     windows: DataFrame  # ip, ws, bseq, bclock, c (counted), late, n (cumulative), hot
     ip_batches: DataFrame  # ip, bseq, bclock, rows, counted, seen, hot, requests, start fields, running state
     start: DataFrame  # ip, r0, a0 (the starting list)
+    counts: DataFrame | None = None  # ip, ws, n: what earlier batches counted
 
 
 def _is_hot(n: Column, cfg: DetectorConfig) -> Column:
@@ -89,13 +92,16 @@ def _with_late(rows: DataFrame, batches: DataFrame, cfg: DetectorConfig) -> Data
             .withColumn("c", F.when(has_window & ~F.col("late"), F.col("rows")).otherwise(F.lit(0))))
 
 
-def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists: bool = True) -> ReplayParts:
+def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists: bool = True,
+            counts: DataFrame | None = None, latest: int | None = None) -> ReplayParts:
     """Build the shared tables of a replay, without running anything yet.
 
     ``events`` needs ``ip``, ``unix_time``, ``bseq`` and ``bclock``;
     ``start_list`` is a bot list ``(ip, requests, added_time)``.  Outputs
     about the bot list only need the addresses that can ever be on it; with
-    ``lists=False`` the window tables hold every address.
+    ``lists=False`` the window tables hold every address.  A replay that goes
+    on after earlier batches gets their ``counts`` (see ``open_counts``) and
+    the ``latest`` event time in them.
     """
     t = epoch_seconds("unix_time")
     counted = t.isNotNull() & F.col("ip").isNotNull()
@@ -104,19 +110,25 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists
         F.count(F.lit(1)).alias("rows"), F.max(F.when(counted, t)).alias("max_t"))
     if cfg.watermark_s is not None:
         earlier = Window.orderBy("bseq").rowsBetween(UNBOUNDED, -1)
-        batches = batches.withColumn("wm", F.max("max_t").over(earlier) - F.lit(cfg.watermark_s))
+        seen = F.greatest(F.max("max_t").over(earlier), F.lit(latest).cast("bigint"))
+        batches = batches.withColumn("wm", seen - F.lit(cfg.watermark_s))
     else:
         batches = batches.withColumn("wm", F.lit(None).cast("bigint"))
 
     keyed = (events.filter(F.col("ip").isNotNull())
              .groupBy("ip", floor_to(t, cfg.window_s).alias("ws"), "bseq", "bclock").agg(F.count(F.lit(1)).alias("rows")))
     if lists:
-        totals = keyed.filter(F.col("ws").isNotNull()).groupBy("ip", "ws").agg(F.sum("rows").alias("n"))
+        totals = keyed.filter(F.col("ws").isNotNull()).select("ip", "ws", F.col("rows").alias("n"))
+        totals = (totals.unionByName(counts) if counts is not None else totals).groupBy("ip", "ws").agg(F.sum("n").alias("n"))
         candidates = totals.filter(_is_hot(F.col("n"), cfg)).select("ip").union(start_list.select("ip")).distinct()
         keyed = keyed.join(candidates, "ip")
     keyed = _with_late(keyed, batches, cfg)
     cumulative = Window.partitionBy("ip", "ws").orderBy("bseq").rowsBetween(UNBOUNDED, 0)
-    windows = (keyed.withColumn("n", F.sum("c").over(cumulative))
+    before_all = F.lit(0)
+    if counts is not None:
+        keyed = keyed.join(counts.withColumnRenamed("n", "n0"), ["ip", "ws"], "left")
+        before_all = F.coalesce("n0", F.lit(0))
+    windows = (keyed.withColumn("n", F.sum("c").over(cumulative) + before_all)
                .withColumn("hot", F.col("ws").isNotNull() & (F.col("c") > 0) & _is_hot(F.col("n"), cfg)))
 
     per_batch = windows.groupBy("ip", "bseq", "bclock").agg(
@@ -149,7 +161,7 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists
         F.last(seen_clock, True).over(before).alias("prev_seen"),
         F.last(hot_clock, True).over(after).alias("next_hot"),
     )
-    return ReplayParts(cfg, events, batches, windows, ipb, start)
+    return ReplayParts(cfg, events, batches, windows, ipb, start, counts)
 
 
 def keep(parts: ReplayParts) -> ReplayParts:
@@ -187,19 +199,31 @@ def _listed_before(cfg: DetectorConfig, prev_batch_clock: Column) -> Column:
 
 
 def ip_batch_labels(parts: ReplayParts) -> DataFrame:
-    """``(ip, bseq, is_bot)`` for every batch of the IPs that can be listed; all others never are."""
-    return parts.ip_batches.select("ip", "bseq", listed_after(parts.cfg).alias("is_bot"))
+    """``(ip, bseq, is_bot)`` for the batches in which an IP's rows are flagged; ``is_bot`` is true."""
+    listed = parts.ip_batches.select("ip", "bseq", listed_after(parts.cfg).alias("is_bot"))
+    return listed.filter("is_bot")
 
 
-def label_rows(parts: ReplayParts) -> DataFrame:
+def label_rows(parts: ReplayParts, screened: bool = False) -> DataFrame:
     """Every input row with ``is_bot`` as its batch's update left the list.
 
     The join is on (IP, batch), so one address's rows are spread over as
     many keys as it has batches; skewed keys are split by adaptive execution.
+
+    With ``screened``, only rows whose IP passes a Bloom filter of the flagged
+    ones are joined, and all others go straight to the output.  That spares
+    their shuffle but reads the events twice, so it suits stored events, not
+    lines that are parsed on the way.
     """
     labels = ip_batch_labels(parts)
-    joined = parts.events.join(labels, ["ip", "bseq"], "left")
-    return joined.withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False)))
+    if not screened:
+        joined = parts.events.join(labels, ["ip", "bseq"], "left")
+        return joined.withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False)))
+    labels = materialize(labels)
+    suspect = bloom_filter(labels.select("ip"))(F.col("ip"))
+    joined = parts.events.filter(suspect).join(labels, ["ip", "bseq"], "left")
+    return joined.withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False))).unionByName(
+        parts.events.filter(~suspect).withColumn("is_bot", F.lit(False)))
 
 
 def final_list(parts: ReplayParts) -> DataFrame:
@@ -226,6 +250,22 @@ def final_list(parts: ReplayParts) -> DataFrame:
         F.when(h_clock.isNotNull(), h_clock).otherwise(a0).cast("bigint").alias("added_time"))
 
 
+def open_counts(parts: ReplayParts, latest: int | None) -> DataFrame:
+    """``(ip, ws, n)``: events counted so far in the windows that later batches can still add to.
+
+    ``latest`` is the greatest event time up to the last batch.  Windows that
+    its watermark has closed are left out, and the others were never closed
+    before, so none of their events was late.  Without a watermark no window
+    closes.
+    """
+    cfg, ws = parts.cfg, floor_to(epoch_seconds("unix_time"), parts.cfg.window_s)
+    counted = parts.events.select("ip", ws.alias("ws"), F.lit(1).cast("bigint").alias("n")).dropna()
+    everything = counted.unionByName(parts.counts) if parts.counts is not None else counted
+    if cfg.watermark_s is not None and latest is not None:
+        everything = everything.filter(F.col("ws") + F.lit(cfg.window_s) > F.lit(latest - cfg.watermark_s))
+    return everything.groupBy("ip", "ws").agg(F.sum("n").alias("n"))
+
+
 def _batch_calendar(parts: ReplayParts) -> DataFrame:
     """For every multiple of the step between the first and last batch clock,
     the first batch clock at or after it.  Rows: time span / step."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.config import RUNNING, SWEEP, TOUCH, WINDOWED, DetectorConfig
-from botsift.functions.timecols import epoch_seconds, floor_to
+from botsift.functions.timecols import batch_time, epoch_seconds
 from botsift.operators import registry as R
 from botsift.operators import replay as RP
 from botsift.operators import windows as W
@@ -24,6 +24,8 @@ from botsift.scratch import new_path
 from botsift.session import materialize
 from botsift.sources import logs, topic
 from botsift.sources.tables import click_events, click_messages, labelled_events, log_lines, registry_entries
+from botsift.streaming.appended import AppendedTable
+from botsift.streaming.resume import CarriedStore, label_new_batches
 from botsift.streaming.store import PartTable
 
 STEP_S = 5
@@ -49,7 +51,7 @@ def replay_click_events(spark: SparkSession, folder: str, cfg: DetectorConfig, l
 
 
 def _labels(parts: RP.ReplayParts) -> DataFrame:
-    return RP.label_rows(parts).select(*LABEL_COLUMNS)
+    return RP.label_rows(parts, screened=True).select(*LABEL_COLUMNS)
 
 
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,27 +95,32 @@ def stream_label_events(spark: SparkSession, folder: str, policy: str = SWEEP) -
     return _labels(replay_click_events(spark, folder, cfg))
 
 
-def _by_hour(labels: DataFrame) -> DataFrame:
-    """Labelled events with the hour of their batch, the part of the labelled table that they go to."""
-    return labels.withColumn("batch_hour", floor_to(F.col("batch_time"), 3600))
+def _labelled_table(spark: SparkSession, fmt: str = "parquet") -> AppendedTable:
+    """A new table that labelled events are appended to."""
+    path = new_path(spark, "labelled")
+    return AppendedTable(f"{path}/batches", f"{path}/events", fmt, batch_column="batch_time")
 
 
-def sink_labelled_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the whole windowed stream to a new labelled-events table, an hour of batches as one part, and read it."""
-    labels = _by_hour(stream_label_events(spark, folder, SWEEP))
-    table = PartTable(new_path(spark, "labelled"), "batch_hour")
-    table.append(labels)
-    return table.read(spark, labels.schema).select(*LABEL_COLUMNS)
+def _last_batch(rows: DataFrame, arrival: str) -> int:
+    """The last micro-batch that rows arrived in; 0 if there are none."""
+    return rows.select(F.coalesce(batch_time(F.max(arrival), STEP_S), F.lit(0))).first()[0]
 
 
-def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the labelled-events table in two runs: one that stops after half of the time, and one that goes on."""
-    labels = _by_hour(stream_label_events(spark, folder, SWEEP))
-    table = PartTable(new_path(spark, "labelled"), "batch_hour")
-    span = _events(spark, folder).select(((F.min("batch_time") + F.max("batch_time")) / 2).alias("middle"))
-    table.append(labels.filter(F.col("batch_hour") < span.scalar()))
-    table.append(labels)
-    return table.read(spark, labels.schema).select(*LABEL_COLUMNS)
+def sink_labelled_events(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Append the whole windowed stream to a new labelled-events table in a format of choice, and read the table."""
+    table = _labelled_table(spark, fmt)
+    table.append(stream_label_events(spark, folder, SWEEP), _last_batch(click_events(spark, folder), "received_at"))
+    return table.read(spark).select(*LABEL_COLUMNS)
+
+
+def restart_after_stop(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Fill the labelled-events table in two runs: one that stops after half of the events, and one that goes on from there."""
+    events, table = click_events(spark, folder), _labelled_table(spark, fmt)
+    states = CarriedStore(new_path(spark, "replay"), _start(spark, folder, WINDOWED))
+    middle = events.select(F.coalesce(F.percentile_approx(F.unix_seconds("received_at"), 0.5), F.lit(0))).first()[0]
+    for upto in (middle - middle % STEP_S, None):
+        label_new_batches(events, "received_at", WINDOWED, states, table, LABEL_COLUMNS, upto)
+    return table.read(spark).select(*LABEL_COLUMNS)
 
 
 def stream_registry_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,12 +193,12 @@ def labelled_day_overwrite(spark: SparkSession, folder: str, day: date = DAY) ->
 
 
 def append_to_labelled_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the topic's labelled events to a table that holds the stored ones, an hour of batches as one part."""
-    stored = labelled_events(spark, folder).withColumn("batch_hour", F.lit(None).cast("bigint"))
-    table = PartTable(new_path(spark, "labelled"), "batch_hour")
-    table.replace(stored)
-    table.append(_by_hour(windowed_bot_detection(spark, folder)).select(*stored.columns))
-    return table.read(spark, stored.schema).drop("batch_hour")
+    """Append the topic's labelled events to a table that holds the stored ones, each micro-batch once."""
+    stored, table = labelled_events(spark, folder), _labelled_table(spark)
+    table.add_earlier(stored)
+    labels = windowed_bot_detection(spark, folder).select(*stored.columns, "batch_time")
+    table.append(labels, _last_batch(click_messages(spark, folder), "log_time"))
+    return table.read(spark).select(*stored.columns)
 
 
 def log_backfill_labels(spark: SparkSession, folder: str) -> DataFrame:

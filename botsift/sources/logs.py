@@ -1,14 +1,15 @@
 """Rolled JSON-array log files from the ad front ends.
 
 Each front end writes one file per host and hour; a file is finished when it
-lands in the landing folder.  Files are read whole (one file is one task's
-input, bounded by an hour of one host) and split into numbered lines, so a
-line keeps its file and line number.
+lands in the landing folder, and each of its lines keeps its file and line
+number.  A folder of any files is read in splits, so that many tasks share a
+large one; how many lines the splits hold then gives each line its number.  A
+stream, which can't look at its input twice, takes one file as one task's input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.functions.parse import keep_accepted, with_positional_fields
@@ -36,8 +37,21 @@ def _file_rows(reader, path: str) -> DataFrame:
 
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """All finished log files in a folder, one row per line (batch)."""
-    return _split_files(_file_rows(spark.read, path))
+    """All finished log files in a folder, one row per line (batch).
+
+    Spark reads the lines of a split in order, so a line's number is its place in
+    the split and the lines of the splits before it.  Lines end with a newline
+    alone; carriage returns stay.  An empty file has no lines.
+    """
+    split = ("file_path", "start")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"), F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("place"))
+    splits = lines.groupBy(*split).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)  # one row per split
+    splits = splits.select(*split, (F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(splits, list(split)).select("file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line", "file_mtime")
 
 
 def stream_log_folder(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:

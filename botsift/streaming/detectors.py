@@ -22,11 +22,12 @@ retried batch rewrites its own output.
 
 from __future__ import annotations
 
+import contextlib
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -34,6 +35,7 @@ from botsift.config import RUNNING, TOUCH, WINDOWED, DetectorConfig
 from botsift.functions.timecols import epoch_seconds, floor_to
 from botsift.operators import registry as R
 from botsift.operators.windows import hot_condition, is_counted
+from botsift.streaming.appended import AppendedTable
 from botsift.streaming.store import BatchTable, SnapshotStore
 
 
@@ -41,6 +43,19 @@ def wall_clock(_batch_id: int) -> int:
     return int(time.time())
 
 
+@contextlib.contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Settings for the queries started meanwhile, which keep those they start with; others of the session don't get them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _labelled(events: DataFrame, listed: DataFrame, now: int, extra=()) -> DataFrame:
     flagged = events.join(listed.select("ip", F.lit(True).alias("listed")), "ip", "left")
     return flagged.select(F.lit(now).cast("bigint").alias("batch_time"), *extra, "ip", "category_id", "unix_time",
@@ -68,33 +83,36 @@ def start_windowed_list(events: DataFrame, store: SnapshotStore, checkpoint: str
     batch, computed from earlier batches).
     """
     spark = events.sparkSession
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
     def update(changed: DataFrame, batch_id: int) -> None:
         now = clock(batch_id)
         hot = changed.filter(hot_condition(F.col("count"), cfg.threshold, cfg.inclusive))
-        detections = hot.groupBy("ip").agg(F.max("count").alias("requests"))
+        # Read several times below; without this, the stateful part would run as often.
+        detections = hot.groupBy("ip").agg(F.max("count").alias("requests")).persist()
         previous = store.read(spark, batch_id - 1)
-        store.write(R.step(previous, detections, None, now, cfg.ttl_s, cfg.release), batch_id)
+        store.write(R.changes(previous, detections, None, now, cfg.ttl_s, cfg.release), batch_id)
+        detections.unpersist()
 
     writer = (windowed_counts(events, cfg).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(update))
-    return writer.trigger(**(trigger or {"processingTime": f"{cfg.step_s} seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": f"{cfg.step_s} seconds"}))
+    with _settings(spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
+        return writer.start()
 
 
-def start_windowed_labels(events: DataFrame, store: SnapshotStore, sink: BatchTable, checkpoint: str,
+def start_windowed_labels(events: DataFrame, store: SnapshotStore, sink: BatchTable | AppendedTable, checkpoint: str,
                           clock: Callable[[int], int] = wall_clock, trigger: dict | None = None,
                           step_s: int = 5, extra_columns=(), pinned: bool = False):
     """Start the label query: flag each batch against the newest bot list and append it to the labelled table.
 
     Batch ids of the list query and of this one drift apart while they run. Only a replay of both over the same batches
-    may pin each batch to the list of the same id.
+    may pin each batch to the list of the same id. A batch that is retried uses the clock and list of its first attempt.
     """
     spark = events.sparkSession
 
     def label(batch: DataFrame, batch_id: int) -> None:
-        listed = store.latest(spark, batch_id) if pinned else store.newest(spark)
-        sink.write(_labelled(batch, listed, clock(batch_id), extra_columns), batch_id)
+        facts = sink.begin(spark, batch_id, {"now": clock(batch_id), "list": batch_id if pinned else store.newest_batch(spark)})
+        sink.write(_labelled(batch, store.read(spark, facts["list"]), facts["now"], extra_columns), batch_id)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(label)
     return writer.trigger(**(trigger or {"processingTime": f"{step_s} seconds"})).start()
@@ -130,7 +148,7 @@ def running_counts(events: DataFrame, cfg: DetectorConfig = RUNNING, order_col:
         count, _running_output_schema(events), _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def start_running_detector(events: DataFrame, store: SnapshotStore, sink: BatchTable, checkpoint: str,
+def start_running_detector(events: DataFrame, store: SnapshotStore, sink: BatchTable | AppendedTable, checkpoint: str,
                            cfg: DetectorConfig = RUNNING, clock: Callable[[int], int] = wall_clock,
                            trigger: dict | None = None, extra_columns=()):
     """Start the running-count detector: count, update the list (touch), then label, per batch.
@@ -142,14 +160,13 @@ def start_running_detector(events: DataFrame, store: SnapshotStore, sink: BatchT
     policy = cfg.release
 
     def step_and_label(batch: DataFrame, batch_id: int) -> None:
-        now = clock(batch_id)
+        now = sink.begin(spark, batch_id, {"now": clock(batch_id)})["now"]
         batch.persist()
         per_key = batch.groupBy("ws", "ip").agg(F.max("requests").alias("requests"))
         detections = (per_key.filter(hot_condition(F.col("requests"), cfg.threshold, cfg.inclusive))
                       .groupBy("ip").agg(F.max("requests").alias("requests")))
         seen = batch.select("ip").distinct() if policy == TOUCH else None
-        listed = R.step(store.read(spark, batch_id - 1), detections, seen, now, cfg.ttl_s, policy)
-        store.write(listed, batch_id)
+        store.write(R.changes(store.read(spark, batch_id - 1), detections, seen, now, cfg.ttl_s, policy), batch_id)
         sink.write(_labelled(batch, store.read(spark, batch_id), now, extra_columns), batch_id)
         batch.unpersist()
 

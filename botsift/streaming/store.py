@@ -1,9 +1,9 @@
 """Idempotent per-batch storage for streaming jobs.
 
 Both the bot list and the labelled-events table are written per micro-batch
-into ``<root>/batch_id=<n>`` with overwrite, so a batch that Spark retries
+into a folder of that batch with overwrite, so a batch that Spark retries
 after a failure rewrites the same folder instead of adding rows twice.  A
-batch never overwrites the snapshot it reads: batch ``n`` reads ``n - 1``.
+batch never overwrites the list it reads: batch ``n`` reads that of ``n - 1``.
 """
 
 from __future__ import annotations
@@ -11,63 +11,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.operators.registry import REGISTRY_SCHEMA
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+from botsift.operators.registry import REGISTRY_COLUMNS, REGISTRY_SCHEMA
+from botsift.streaming.files import exists, matching, remove
 
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
 
 
+def _batch_of(path: str) -> int:
+    return int(path.rpartition("batch_id=")[2].partition("/")[0])
+
+
 class SnapshotStore:
-    """One complete bot-list snapshot per batch id, starting from an initial list."""
+    """The bot list after every batch: a full copy now and then, and the changes of each batch since.
 
-    def __init__(self, root: str, initial: DataFrame | None = None):
-        self.root = root
+    A batch writes its own changes only, so its cost doesn't grow with the list. After ``full_every`` batches they are merged
+    into a new full copy. Copies and changes that this object wrote itself are removed once two newer full copies exist;
+    until then a reader that began with an older list can finish.
+    """
+
+    def __init__(self, root: str, initial: DataFrame | None = None, full_every: int = 50):
+        self.root = root.rstrip("/")
         self.initial = initial
+        self.full_every = full_every
+        self._written: set[str] = set()
 
-    def write(self, snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(batch_path(self.root, batch_id))
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store what a batch changes: list rows with ``listed``, which is false for released ones."""
+        self._put(changes, "changes", batch_id)
+        if (batch_id + 1) % self.full_every == 0:
+            self._put(self.read(changes.sparkSession, batch_id), "full", batch_id)
+            self._clean_up(changes.sparkSession)
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The snapshot written by ``batch_id``; the initial list before batch 0."""
-        if batch_id >= 0:
-            path = batch_path(self.root, batch_id)
-            if _exists(spark, f"{path}/_SUCCESS"):
-                return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
-        if batch_id < 0 and self.initial is not None:
-            return self.initial
-        if batch_id < 0:
-            return spark.createDataFrame([], REGISTRY_SCHEMA)
-        return self.read(spark, batch_id - 1)
+        """The list after a batch; the initial one before batch 0."""
+        full = [path for path in self._complete(spark, "full") if _batch_of(path) <= batch_id]
+        since = _batch_of(full[-1]) if full else -1
+        changed = [path for path in self._complete(spark, "changes") if since < _batch_of(path) <= batch_id]
+        if full:
+            listed = spark.read.schema(REGISTRY_SCHEMA).parquet(full[-1])
+        else:
+            listed = self.initial if self.initial is not None else spark.createDataFrame([], REGISTRY_SCHEMA)
+        if not changed:
+            return listed
+        rows = spark.read.schema(f"{REGISTRY_SCHEMA}, listed boolean").option("basePath", f"{self.root}/changes").parquet(*changed)
+        newest = rows.select("ip", F.struct(F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).alias("batch"), "listed",
+                                            "requests", "added_time").alias("change")).groupBy("ip").agg(F.max("change").alias("change"))
+        kept = listed.join(newest.select("ip"), "ip", "left_anti").select(*REGISTRY_COLUMNS)
+        return kept.unionByName(newest.where("change.listed").select("ip", "change.requests", "change.added_time"))
+
+    def newest_batch(self, spark: SparkSession) -> int:
+        """The last batch whose changes are complete; -1 if there is none."""
+        return max(map(_batch_of, self._complete(spark, "changes") + self._complete(spark, "full")), default=-1)
 
     def newest(self, spark: SparkSession) -> DataFrame:
-        """The newest complete snapshot, whichever batch wrote it; the initial list if there is none."""
-        jvm = spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/batch_id=*/_SUCCESS")
-        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-        names = [status.getPath().getParent().getName() for status in found or ()]
-        return self.read(spark, max((int(name.split("=")[1]) for name in names), default=-1))
+        """The newest complete list, whichever batch wrote it; the initial one if there is none."""
+        return self.read(spark, self.newest_batch(spark))
+
+    def _complete(self, spark: SparkSession, kind: str) -> list[str]:
+        return [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{self.root}/{kind}/batch_id=*/_SUCCESS")]
+
+    def _put(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        path = batch_path(f"{self.root}/{kind}", batch_id)
+        if not exists(rows.sparkSession, path):
+            self._written.add(path)
+        rows.coalesce(1 if kind == "changes" else 8).write.mode("overwrite").parquet(path)
 
-    def latest(self, spark: SparkSession, upto: int) -> DataFrame:
-        """The newest complete snapshot at or before ``upto``."""
-        return self.read(spark, upto)
+    def _clean_up(self, spark: SparkSession) -> None:
+        full = self._complete(spark, "full")
+        if len(full) > 2:
+            for path in [path for path in self._written if _batch_of(path) < _batch_of(full[-2])]:
+                remove(spark, path)
+                self._written.discard(path)
 
 
 class BatchTable:
-    """An append-only table written one batch-id folder at a time."""
+    """An append-only table of files, written one batch-id folder at a time.
+
+    For stores without folders there is :class:`botsift.streaming.appended.AppendedTable`.
+    """
 
     def __init__(self, root: str, fmt: str = "parquet", options: dict | None = None):
         self.root = root
         self.fmt = fmt
         self.options = options or {}
 
+    def begin(self, spark: SparkSession, batch_id: int, facts: dict) -> dict:
+        """A retried batch replaces its folder, so it may use new facts."""
+        return facts
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.write.mode("overwrite").format(self.fmt)
         for key, value in self.options.items():
@@ -95,7 +128,7 @@ class PartTable:
 
     def append(self, rows: DataFrame) -> None:
         """Write the parts that the table doesn't have yet; a run that was stopped goes on where it ended."""
-        if _exists(rows.sparkSession, self.root):
+        if exists(rows.sparkSession, self.root):
             done = self.read(rows.sparkSession, rows.schema).select(F.col(self.part).alias("_done")).distinct()
             rows = rows.join(done, F.col(self.part).eqNullSafe(F.col("_done")), "left_anti")
         self.replace(rows)
