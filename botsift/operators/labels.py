@@ -24,17 +24,22 @@ def label_events(events: DataFrame, registry: DataFrame) -> DataFrame:
                          F.coalesce(F.col("listed"), F.lit(False)).alias("is_bot"))
 
 
-def restate(labelled: DataFrame, cfg: DetectorConfig = WINDOWED) -> DataFrame:
-    """Labelled events with ``is_bot_final``: flagged before, or sent in or soon after a hot window of the same IP.
+def near_hot_window(events: DataFrame, cfg: DetectorConfig = WINDOWED) -> DataFrame:
+    """Events with ``near_hot``: sent in or soon after a hot window of the same IP.
 
     Soon is the release age after the window's end. The latest hot window up to an event decides, so each event meets
     one row of its IP's counts; a null IP is never hot.
     """
     ws = floor_to(epoch_seconds("unix_time"), cfg.window_s)
-    counts = labelled.filter(F.col("ip").isNotNull()).groupBy("ip", ws.alias("ws")).agg(F.count(F.lit(1)).alias("n"))
+    counts = events.filter(F.col("ip").isNotNull()).groupBy("ip", ws.alias("ws")).agg(F.count(F.lit(1)).alias("n"))
     hot = F.when(hot_condition(F.col("n"), cfg.threshold, cfg.inclusive), F.col("ws"))
     upto = Window.partitionBy("ip").orderBy("ws").rowsBetween(Window.unboundedPreceding, 0)
     until = F.timestamp_seconds(F.last(hot, True).over(upto) + cfg.window_s + cfg.ttl_s)
     near = counts.select("ip", "ws", until.alias("until")).filter("until >= timestamp_seconds(ws)")
-    return labelled.withColumn("ws", ws).join(near, ["ip", "ws"], "left").select(
-        *LABELLED_COLUMNS, (F.col("is_bot") | F.coalesce(F.col("unix_time") <= F.col("until"), F.lit(False))).alias("is_bot_final"))
+    return events.withColumn("ws", ws).join(near, ["ip", "ws"], "left").select(
+        *events.columns, F.coalesce(F.col("unix_time") <= F.col("until"), F.lit(False)).alias("near_hot"))
+
+
+def restate(labelled: DataFrame, cfg: DetectorConfig = WINDOWED) -> DataFrame:
+    """Labelled events with ``is_bot_final``: flagged before, or sent in or soon after a hot window of the same IP."""
+    return near_hot_window(labelled, cfg).select(*LABELLED_COLUMNS, (F.col("is_bot") | F.col("near_hot")).alias("is_bot_final"))

@@ -226,6 +226,25 @@ def label_rows(parts: ReplayParts, screened: bool = False) -> DataFrame:
         parts.events.filter(~suspect).withColumn("is_bot", F.lit(False)))
 
 
+def flag_evidence(parts: ReplayParts) -> DataFrame:
+    """Why an IP was listed, for every batch in which its rows are flagged.
+
+    ``(ip, bseq, listed_since, detected_at, requests)``: the batch that put it on
+    the list, null if it was there from the start, and its latest detection, the
+    starting list's if there is none since.
+    """
+    cfg = parts.cfg
+    previous = parts.batches.select("bseq", F.lag("bclock").over(Window.orderBy("bseq")).alias("prev_clock"))
+    rows = parts.ip_batches.join(previous, "bseq", "left")
+    upto = Window.partitionBy("ip").orderBy("bseq").rowsBetween(UNBOUNDED, 0)
+    added = F.when(F.col("hot") & ~_listed_before(cfg, F.col("prev_clock")), F.col("bclock"))
+    detected = F.col("last_hot").isNotNull()
+    return rows.select(
+        "ip", "bseq", listed_after(cfg).alias("is_bot"), F.last(added, True).over(upto).alias("listed_since"),
+        F.when(detected, F.col("last_hot")).otherwise(F.col("a0")).alias("detected_at"),
+        F.when(detected, F.last("requests", True).over(upto)).otherwise(F.col("r0")).cast("bigint").alias("requests")).filter("is_bot").drop("is_bot")
+
+
 def final_list(parts: ReplayParts) -> DataFrame:
     """The bot list after the last batch, one row per IP."""
     cfg = parts.cfg

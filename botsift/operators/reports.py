@@ -88,3 +88,22 @@ def threshold_agreement(labelled: DataFrame, window_s: int = 10, max_threshold:
         ratio(tp, tp + fp).alias("precision"),
         ratio(tp, tp + fn).alias("recall"),
         ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
+def billable_traffic(labelled: DataFrame, repeats: tuple[str, ...]) -> DataFrame:
+    """Clicks and views per hour and category, all and those to bill.
+
+    ``labelled`` has ``invalid``, true for bot traffic. Rows that are equal in all ``repeats`` columns are one event that was
+    loaded again. A null category is a group of its own.
+    """
+    action = F.lower(F.trim("type"))
+    events = labelled.select(*repeats, "invalid").distinct().filter(action.isin("click", "view"))
+
+    def count(kind: str, valid: bool = False):
+        return F.count_if((action == kind) & ~F.col("invalid") if valid else action == kind)
+
+    hour = F.timestamp_seconds(floor_to(epoch_seconds("unix_time"), 3600))
+    return events.groupBy(hour.alias("hour"), "category_id").agg(
+        count("click").alias("clicks"), count("view").alias("views"), count("click", True).alias("billable_clicks"),
+        count("view", True).alias("valid_views")).withColumn(
+        "click_rate", F.try_divide(F.col("billable_clicks").cast("double"), F.col("valid_views")))

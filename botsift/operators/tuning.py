@@ -89,3 +89,22 @@ def _median_skew(lines: DataFrame) -> DataFrame:
     holds = lambda rank: (F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank)
     middle = F.sum(F.col("apart") * (holds(first).cast("int") + holds(second).cast("int")))
     return ranked.filter(holds(first) | holds(second)).groupBy("host").agg((middle / 2_000_000).alias("skew_s"))
+
+
+def detection_by_two_clocks(lines: DataFrame, window_s: int = 10, threshold: int = 20) -> DataFrame:
+    """IPs that are hot by the hosts' clocks or by the broker's, with their highest window count by each.
+
+    ``lines`` needs ``host``, ``ip``, ``unix_time``, ``sent_at`` and ``log_time``. A host's events move by its median skew, in
+    whole seconds. ``first_hot_window`` is by the broker's clock, null if the IP isn't hot by it.
+    """
+    shift = _median_skew(lines).select("host", F.floor(F.col("skew_s") + 0.5).alias("shift"))  # one row per host
+    t = epoch_seconds("unix_time")
+    seconds = lines.groupBy("host", "ip", t.alias("t")).agg(F.count(F.lit(1)).alias("n")).join(shift, "host")
+    clocks = F.array(F.struct(F.lit("logged").alias("clock"), floor_to(F.col("t"), window_s).alias("ws")),
+                     F.struct(F.lit("corrected").alias("clock"), floor_to(F.col("t") - F.col("shift"), window_s).alias("ws")))
+    counts = seconds.select("ip", "n", F.inline(clocks)).groupBy("clock", "ws", "ip").agg(F.sum("n").alias("n"))
+    corrected = F.col("clock") == "corrected"
+    peaks = counts.groupBy("ip").agg(
+        F.max(F.when(~corrected, F.col("n"))).alias("logged_peak"), F.max(F.when(corrected, F.col("n"))).alias("corrected_peak"),
+        F.min(F.when(corrected & (F.col("n") >= threshold), F.timestamp_seconds("ws"))).alias("first_hot_window"))
+    return peaks.filter(F.greatest("logged_peak", "corrected_peak") >= threshold)

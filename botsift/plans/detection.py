@@ -8,8 +8,10 @@ registered as views under their names; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botsift.operators import windows as W
+from botsift.operators.suspects import behaving_like_bots, networks_over_threshold
 from botsift.sources.tables import click_events
 
 WINDOW_S = 10  # tumbling window length
@@ -128,3 +130,27 @@ PEAK_PER_WINDOW_COUNTS_SQL = f"""WITH {_COUNTED}
 SELECT to_timestamp(ws) AS time_from, to_timestamp(ws + 9) AS time_to, ip,
        count(*) AS requests, max(received_at) AS last_received_at
 FROM counted GROUP BY ws, ip"""
+
+
+def behaviour_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that click more than they view and roam more categories than people, and whether the count rule finds them."""
+    events = click_events(spark, folder)
+    hot = W.distinct_detections(W.window_counts(events)).select("ip", F.lit(True).alias("hot"))
+    return behaving_like_bots(events).join(hot, "ip", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
+
+
+BEHAVIOUR_DETECTION_SQL = """
+WITH ev AS (SELECT *, lower(trim(type, ' ')) AS act FROM click_events WHERE unix_time IS NOT NULL AND ip IS NOT NULL
+), spans AS (
+  SELECT ip, unix_time AS detected_at, count(*) OVER span AS events, count(*) FILTER (WHERE act = 'click') OVER span AS clicks,
+    count(*) FILTER (WHERE act = 'view') OVER span AS views, count(DISTINCT category_id) OVER span AS categories
+  FROM ev WINDOW span AS (PARTITION BY ip ORDER BY unix_time RANGE BETWEEN INTERVAL 599 SECONDS PRECEDING AND CURRENT ROW)
+), first AS (
+  SELECT DISTINCT * FROM spans WHERE categories > 10 AND clicks > views QUALIFY rank() OVER (PARTITION BY ip ORDER BY detected_at) = 1
+)
+SELECT *, ip IN (SELECT ip FROM ev GROUP BY ip, epoch_us(unix_time) // 10000000 HAVING count(*) >= 20) AS hot FROM first"""
+
+
+def rotating_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks that reach the bot threshold in a window together, while each of their addresses stays below it."""
+    return networks_over_threshold(click_events(spark, folder))

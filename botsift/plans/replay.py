@@ -20,13 +20,18 @@ from botsift.functions.timecols import batch_time, epoch_seconds
 from botsift.operators import registry as R
 from botsift.operators import replay as RP
 from botsift.operators import windows as W
+from botsift.operators.labels import near_hot_window
+from botsift.operators.reports import billable_traffic
+from botsift.plans.ingest import PARSE_LOG_LINES_SQL
+from botsift.plans.registry import REGISTRY_SCAN_SQL
 from botsift.scratch import new_path
 from botsift.session import materialize
 from botsift.sources import logs, topic
-from botsift.sources.tables import click_events, click_messages, labelled_events, log_lines, registry_entries
+from botsift.sources.tables import (
+    EVENT_COLUMNS, LABELLED_COLUMNS, click_events, click_messages, first_deliveries, labelled_events, log_lines, registry_entries)
 from botsift.streaming.appended import AppendedTable
 from botsift.streaming.resume import CarriedStore, label_new_batches
-from botsift.streaming.store import PartTable
+from botsift.streaming.store import BatchTable, PartTable
 
 STEP_S = 5
 # The windowed detector without a watermark, as the backfill and the
@@ -234,3 +239,96 @@ def running_bot_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The running-count detector end to end over the topic: every accepted record with its flag."""
     parts = RP.prepare(_topic_events(spark, folder), _start(spark, folder, RUNNING), RUNNING)
     return RP.label_rows(parts).select(*TOPIC_LABEL_COLUMNS)
+
+
+def compact_labelled_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the files that an hour's batches each left in the labelled-events table, and read the table.
+
+    The stored events are its first batch; a batch that is retried after the merge isn't added again.
+    """
+    stored, table = labelled_events(spark, folder), BatchTable(new_path(spark, "labelled-batches"))
+    table.write(stored, 0)
+    labels = windowed_bot_detection(spark, folder)
+    table.write_batches(labels.select(*stored.columns, F.floor(F.col("batch_time") / 3600).alias("batch_id")))
+    table.merge(spark)
+    table.remove_replaced(spark)
+    return table.read(spark).select(*stored.columns)
+
+
+def explain_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """For every flagged event, the detection that had its address on the bot list, and since when it was listed."""
+    parts = replay_click_events(spark, folder, WINDOWED_UNBOUNDED)
+    return parts.events.join(RP.flag_evidence(parts), ["ip", "bseq"]).select(
+        "batch_time", "ip", "category_id", "unix_time", "type", F.col("listed_since").cast("bigint"), F.col("detected_at").cast("bigint"), "requests")
+
+
+# The closed form of the replay. `flagged` has every stored event with the detection that decides about it.
+FLAGGED_SQL = f"""
+ev AS (
+  SELECT *, (epoch_us(received_at) // 5000000 + 1) * 5 AS bt, epoch_us(unix_time) // 10000000 AS w FROM click_events
+), cumulative AS (
+  SELECT ip, bt, sum(count(*)) OVER (PARTITION BY ip, w ORDER BY bt) AS n FROM ev WHERE ip IS NOT NULL GROUP BY ip, w, bt
+), hot AS (SELECT ip, bt AS hot_bt, CAST(max(n) AS BIGINT) AS hot_requests FROM cumulative WHERE n >= 20 GROUP BY ip, bt
+), start_list AS (SELECT ip AS start_ip, requests AS r0, added_time AS a0 FROM ({REGISTRY_SCAN_SQL})
+), decided AS (
+  SELECT ev.*, hot_bt, hot_requests, start_ip, r0, a0
+  FROM ev ASOF LEFT JOIN hot ON ev.ip = hot.ip AND ev.bt >= hot.hot_bt LEFT JOIN start_list ON ev.ip = start_ip
+), flagged AS (
+  SELECT *, CASE WHEN hot_bt IS NOT NULL THEN bt - hot_bt <= 600
+                 ELSE start_ip IS NOT NULL AND (a0 IS NULL OR bt - a0 <= 600) END AS is_bot FROM decided
+)"""
+
+BACKFILL_WINDOWED_LABELS_SQL = f"""WITH {FLAGGED_SQL}
+SELECT bt AS batch_time, ip, category_id, unix_time, type, is_bot FROM flagged"""
+
+EXPLAIN_FLAGS_SQL = f"""WITH {FLAGGED_SQL}, clock AS (SELECT bt AS now, lag(bt) OVER (ORDER BY bt) AS before FROM (SELECT DISTINCT bt FROM ev)
+), turns AS (
+  SELECT ip, hot_bt, before, lag(hot_bt) OVER (PARTITION BY ip ORDER BY hot_bt) AS earlier FROM hot JOIN clock ON now = hot_bt
+), added AS (
+  SELECT ip, hot_bt AS since FROM turns LEFT JOIN start_list ON ip = start_ip
+  WHERE NOT CASE WHEN earlier IS NOT NULL THEN before - earlier <= 600
+                 ELSE start_ip IS NOT NULL AND (a0 IS NULL OR before IS NULL OR before - a0 <= 600) END
+)
+SELECT bt AS batch_time, f.ip, category_id, unix_time, type, since AS listed_since,
+  CASE WHEN hot_bt IS NOT NULL THEN hot_bt ELSE a0 END AS detected_at, CASE WHEN hot_bt IS NOT NULL THEN hot_requests ELSE r0 END AS requests
+FROM (SELECT * FROM flagged WHERE is_bot) f ASOF LEFT JOIN added ON f.ip = added.ip AND f.bt >= added.since"""
+
+
+def billable_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and views per hour and category, all and those that advertisers should pay for."""
+    parts = replay_click_events(spark, folder, WINDOWED_UNBOUNDED)
+    labelled = near_hot_window(RP.label_rows(parts, screened=True)).withColumn("invalid", F.col("is_bot") | F.col("near_hot"))
+    return billable_traffic(labelled, EVENT_COLUMNS)
+
+
+BILLABLE_CLICKS_SQL = f"""WITH {FLAGGED_SQL}, bursts AS (SELECT ip, w FROM ev WHERE ip IS NOT NULL GROUP BY ip, w HAVING count(*) >= 20
+), events AS (
+  SELECT DISTINCT unix_time, category_id, ip, type, received_at, is_bot OR EXISTS (
+    SELECT 1 FROM bursts b WHERE b.ip = f.ip AND b.w <= f.w AND epoch_us(unix_time) <= (b.w * 10 + 610) * 1000000) AS invalid
+  FROM flagged f
+), acts AS (SELECT *, lower(trim(type, ' ')) AS act FROM events WHERE lower(trim(type, ' ')) IN ('click', 'view'))
+SELECT to_timestamp(epoch_us(unix_time) // 3600000000 * 3600) AS hour, category_id, count(*) FILTER (WHERE act = 'click') AS clicks,
+  count(*) FILTER (WHERE act = 'view') AS views, count(*) FILTER (WHERE act = 'click' AND NOT invalid) AS billable_clicks,
+  count(*) FILTER (WHERE act = 'view' AND NOT invalid) AS valid_views,
+  count(*) FILTER (WHERE act = 'click' AND NOT invalid) / nullif(count(*) FILTER (WHERE act = 'view' AND NOT invalid), 0) AS click_rate
+FROM acts GROUP BY hour, category_id"""
+
+
+def recover_lost_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the events that log shipping lost to the labelled-events table, flagged with hindsight, and return them from it."""
+    events = logs.parse_lines(logs.distinct_lines(log_lines(spark, folder)))
+    delivered = first_deliveries(spark, folder).select(*logs.LINE_KEY)
+    flagged = near_hot_window(events).withColumnRenamed("near_hot", "is_bot")  # over all events, lost or not
+    lost = flagged.join(delivered, list(logs.LINE_KEY), "left_anti").select(*logs.LINE_KEY, *LABELLED_COLUMNS)
+    table = _labelled_table(spark)
+    table.add_earlier(labelled_events(spark, folder).select(
+        F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), *LABELLED_COLUMNS))
+    table.add_missing(lost, list(logs.LINE_KEY))
+    return table.read(spark).filter("file_path IS NOT NULL").select(*lost.columns)
+
+
+RECOVER_LOST_EVENTS_SQL = f"""WITH events AS ({PARSE_LOG_LINES_SQL}
+), bursts AS (SELECT ip, epoch_us(unix_time) // 10000000 * 10 AS ws FROM events GROUP BY ip, ws HAVING count(*) >= 20)
+SELECT file_path, line_no, ip, category_id, unix_time, type, EXISTS (
+  SELECT 1 FROM bursts b WHERE b.ip = e.ip AND b.ws * 1000000 <= epoch_us(unix_time) AND epoch_us(unix_time) <= (b.ws + 610) * 1000000) AS is_bot
+FROM events e ANTI JOIN log_deliveries USING (file_path, line_no)"""

@@ -81,6 +81,11 @@ class AppendedTable:
         """Append rows that belong to no batch, such as those that a table is started with."""
         self._save(rows.withColumn(self.batch_column, F.lit(None).cast("long")))
 
+    def add_missing(self, rows: DataFrame, key: list[str]) -> None:
+        """Append those rows, belonging to no batch, whose key no row of the table has; repeating it adds nothing."""
+        held = self._load(rows.sparkSession).select(*key).dropna()
+        self.add_earlier(rows.join(held, key, "left_anti").select(rows.columns))
+
     def create(self, rows: DataFrame) -> None:
         """Make the table with the columns of `rows`, without any rows, if it isn't there."""
         if not self._there(rows.sparkSession):

@@ -89,26 +89,68 @@ class SnapshotStore:
 class BatchTable:
     """An append-only table of files, written one batch-id folder at a time.
 
-    For stores without folders there is :class:`botsift.streaming.appended.AppendedTable`.
+    ``merge`` puts the many small files of past batches into few large ones while the stream goes on. A merged copy
+    replaces all batches up to its own: readers take the newest complete copy and the batches after it, so they see every
+    row once at any time, and a batch that is retried after its merge has no effect. For stores without folders there is
+    :class:`botsift.streaming.appended.AppendedTable`.
     """
 
     def __init__(self, root: str, fmt: str = "parquet", options: dict | None = None):
-        self.root = root
+        self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = options or {}
+        self._written: set[str] = set()
 
     def begin(self, spark: SparkSession, batch_id: int, facts: dict) -> dict:
         """A retried batch replaces its folder, so it may use new facts."""
         return facts
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.write.mode("overwrite").format(self.fmt)
-        for key, value in self.options.items():
-            writer = writer.option(key, value)
-        writer.save(batch_path(self.root, batch_id))
+        self._put(rows, batch_path(self.root, batch_id))
+
+    def write_batches(self, rows: DataFrame) -> None:
+        """Write rows of several new batches at once; their column ``batch_id`` says to which they belong."""
+        before = matching(rows.sparkSession, f"{self.root}/batch_id=*")
+        names = F.lpad(F.col("batch_id").cast("string"), 12, "0")
+        rows.withColumn("batch_id", names).write.mode("append").format(self.fmt).options(**self.options).partitionBy("batch_id").save(self.root)
+        self._written |= set(matching(rows.sparkSession, f"{self.root}/batch_id=*")) - set(before)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.root)
+        merged, batches = self._current(spark)
+        if not merged:
+            return spark.read.format(self.fmt).load(self.root)
+        rows = spark.read.format(self.fmt).load(merged)
+        if not batches:
+            return rows
+        since = spark.read.format(self.fmt).schema(rows.schema).option("basePath", self.root).load(batches)
+        return rows.unionByName(since.select(rows.columns))
+
+    def merge(self, spark: SparkSession, file_rows: int = 5_000_000) -> None:
+        """Merge all batches so far into files of about so many rows."""
+        _, batches = self._current(spark)
+        if batches:
+            rows = self.read(spark)
+            self._put(rows.repartition(-(-rows.count() // file_rows) or 1), batch_path(f"{self.root}-merged", _batch_of(batches[-1])))
+
+    def remove_replaced(self, spark: SparkSession) -> None:
+        """Remove the files that a merge replaced and this object wrote, once nobody reads them any more."""
+        merged, since = self._current(spark)
+        for path in self._written - {merged, *since}:
+            remove(spark, path)
+        self._written &= {merged, *since}
+
+    def _current(self, spark: SparkSession) -> tuple[str | None, list[str]]:
+        """The newest complete merged copy, and the folders of all batches after it."""
+        done = matching(spark, f"{self.root}-merged/batch_id=*/_SUCCESS")
+        since = _batch_of(done[-1]) if done else -1
+        batches = [path for path in matching(spark, f"{self.root}/batch_id=*") if _batch_of(path) > since]
+        return (done[-1].removesuffix("/_SUCCESS") if done else None), batches
+
+    def _put(self, rows: DataFrame, path: str) -> None:
+        known = matching(rows.sparkSession, path)
+        rows.write.mode("overwrite").format(self.fmt).options(**self.options).save(path)
+        if not known:
+            self._written.update(matching(rows.sparkSession, path))
 
 
 class PartTable:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from botsift.plans import replay
 from botsift.sources.tables import labelled_events
-from botsift.streaming.store import PartTable
+from botsift.streaming.appended import AppendedTable
+from botsift.streaming.store import BatchTable, PartTable
 
 
 def _same(a, b) -> bool:
@@ -28,6 +29,43 @@ def test_written_table_equals_the_stream(spark, data_dir, job, tables):
     assert _same(job(spark, folder), replay.stream_label_events(spark, folder))
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_merging_files_keeps_all_rows(spark, data_dir, tables):
+    folder = f"{data_dir}/{tables}"
+    assert _same(replay.compact_labelled_table(spark, folder), replay.append_to_labelled_table(spark, folder))
+
+
+def test_batches_may_come_during_and_again_after_a_merge(spark, tmp_path):
+    def files():
+        return len(list(tmp_path.rglob("*.parquet")))
+
+    table, expected = BatchTable(str(tmp_path / "batches")), spark.createDataFrame([], "n int")
+    for batch in range(6):
+        rows = spark.createDataFrame([(batch,), (batch,), (7,)], "n int").repartition(3)
+        table.write(rows, batch)
+        expected = expected.unionAll(rows)
+        if batch in (3, 5):
+            table.merge(spark)
+            table.write(rows, batch)  # retried, because its end wasn't logged before the merge
+            assert _same(table.read(spark).select("n"), expected)
+    other = BatchTable(table.root)  # its files belong to another writer
+    other.remove_replaced(spark)
+    assert _same(other.read(spark).select("n"), expected) and files() > 6
+    for _ in range(2):
+        table.merge(spark)
+        table.remove_replaced(spark)
+        assert _same(table.read(spark).select("n"), expected) and files() == 1
+
+
+def test_missing_rows_are_added_once(spark, tmp_path):
+    table = AppendedTable(str(tmp_path / "log"), str(tmp_path / "table"))
+    table.add_earlier(spark.createDataFrame([(None, 1), (None, 1), (4, 2)], "line int, n int"))
+    for _ in range(2):
+        table.add_missing(spark.createDataFrame([(4, 2), (5, 3)], "line int, n int"), ["line"])
+        assert sorted(map(str, table.read(spark).select("line", "n").collect())) == [
+            "Row(line=4, n=2)", "Row(line=5, n=3)", "Row(line=None, n=1)", "Row(line=None, n=1)"]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_append_keeps_what_the_table_held(spark, data_dir, tables):
     folder = f"{data_dir}/{tables}"

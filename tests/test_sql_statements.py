@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from botsift.plans import detection, ingest, registry, reports, tuning
+from botsift.plans import detection, ingest, registry, replay, reports, tuning
 
 TABLES = ("click_events", "click_messages", "log_lines", "registry_entries", "labelled_events", "log_deliveries")
 
@@ -47,6 +47,12 @@ CASES = [
     (reports.threshold_agreement, reports.THRESHOLD_AGREEMENT_SQL),
     (reports.restate_stored_flags, reports.RESTATE_STORED_FLAGS_SQL),
     (tuning.watermark_choice_by_host, tuning.WATERMARK_CHOICE_BY_HOST_SQL),
+    (tuning.clock_corrected_detection, tuning.CLOCK_CORRECTED_DETECTION_SQL),
+    (detection.behaviour_detection, detection.BEHAVIOUR_DETECTION_SQL),
+    (replay.backfill_windowed_labels, replay.BACKFILL_WINDOWED_LABELS_SQL),
+    (replay.explain_flags, replay.EXPLAIN_FLAGS_SQL),
+    (replay.billable_clicks, replay.BILLABLE_CLICKS_SQL),
+    (replay.recover_lost_events, replay.RECOVER_LOST_EVENTS_SQL),
 ]
 
 
