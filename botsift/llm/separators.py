@@ -14,6 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from botsift.llm.storage import store
 from botsift.scratch import open_folder
 
 BLOCK_IDS = 4 << 20
@@ -51,13 +52,13 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: in
                 schema=pa.schema([("file", pa.string()), ("block", pa.int64()), ("ends", pa.list_(pa.int64()))]))
 
     n = int(blocks[-1])
-    found_ends = spark.range(0, n, 1, max(1, min(n, 100_000))).mapInArrow(search, "file string, block long, ends array<long>")
+    found_ends = store(spark.range(0, n, 1, max(1, min(n, 100_000))).mapInArrow(
+        search, "file string, block long, ends array<long>").where(F.size("ends") > 0), "document-ends")
+    # Only a count and the last end of each block go through the scan.
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found_ends.where(F.size("ends") > 0).select(
-        "file", "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(0)).alias("open_since"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"))
-    each = stitched.select("file", "ends", "open_since", "earlier", F.posexplode("ends").alias("place", "end"))
+    stitches = found_ends.select("file", "block", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last")).select(
+        "file", "block", F.coalesce(F.max("last").over(before), F.lit(0)).alias("open_since"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    each = found_ends.join(stitches, ["file", "block"]).select("file", "ends", "open_since", "earlier", F.posexplode("ends").alias("place", "end"))
     start = F.when(F.col("place") == 0, F.col("open_since")).otherwise(F.get("ends", F.col("place") - 1))
     return each.select("file", (F.col("earlier") + F.col("place")).alias("document"), start.alias("start"),
                        (F.col("end") - start).alias("n_tokens"))
