@@ -9,7 +9,9 @@ hands only new ones to the tokenizer, many at a time.
 from __future__ import annotations
 
 import functools
+import gc
 import os
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -18,7 +20,7 @@ from tokenizers import Tokenizer
 SPACES = bytes.maketrans(b"\n\r\t", b"   ")
 MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"  # they never join the letters before them
 LATIN = [chr(code) for code in (*range(0x61, 0x7B), *range(0xC0, 0x180)) if chr(code).isalpha()]
-KEPT_WORDS = 250_000  # words a worker remembers; beyond that it keeps those of the texts at hand
+KEPT_WORDS = 125_000  # words of a generation; a worker remembers two of them, so that frequent words are never forgotten
 KEPT_LENGTH = 64  # longer words are encoded each time
 ID_BYTES = 4
 
@@ -32,16 +34,30 @@ class WordEncoder:
         self.folds = self._parts("ABCXYZ,") == ["abcxyz", ","]
         alone = {letter: self._parts(letter) for letter in LATIN}
         self.letters: dict[int, str] = {ord(letter): parts[0] for letter, parts in alone.items() if len(parts) == 1}
+        known = re.escape("".join(map(chr, self.letters)))
+        self.simple = re.compile(f"([{known}]+)([{re.escape(MARKS.decode())}]*)").fullmatch if known else lambda text: None
+        self.ids = [number.to_bytes(ID_BYTES, "little") for number in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {b"": b""}
+        self.older: dict[bytes, bytes] = {}
         probe = "Ab c,\td. Ée\n1x"
         if self.encode([probe.encode()])[0] != self._plain(probe):
             raise ValueError(f"{path} joins characters across white space; its texts can't be encoded word by word")
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
+        collecting = gc.isenabled()
+        gc.disable()  # words and ids hold no cycles, and looking for some among so many takes a fifth of the time
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: Iterable[bytes]) -> list[bytes]:
         split = [(text.lower() if self.folds else text).translate(SPACES).split(b" ") for text in texts]
         used = set().union(*split)
         if len(self.words) > KEPT_WORDS:
-            self.words = {word: self.words[word] for word in used & self.words.keys()} | {b"": b""}
+            self.words, self.older = {b"": b""}, self.words
+        self.words.update([(word, self.older[word]) for word in (used - self.words.keys()) & self.older.keys()])
         new = used - self.words.keys()
         long = {word for word in new if len(word) > KEPT_LENGTH}
         self._learn(new - long)
@@ -62,19 +78,25 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if not self.folds:
             return self._learn_together(sorted(words))
-        cut = {word: len(word.rstrip(MARKS)) for word in words}
-        marked = {word: n for word, n in cut.items() if 0 < n < len(word) and ord(word[:n].decode()[-1]) in self.letters}
-        words = (words - marked.keys()) | {part for word, n in marked.items() for part in (word[:n], word[n:])}
-        rest, tokenize = [], self.tokenizer.model.tokenize
-        for word in words - self.words.keys():
-            text = word.decode()
-            if self.letters.keys() >= set(map(ord, text)):  # reaches the model as one piece
-                tokens = tokenize(text.translate(self.letters))
-                self.words[word] = b"".join([token.id.to_bytes(ID_BYTES, "little") for token in tokens])
-            else:
-                rest.append(word)
+        ids, tokenize, marked, rest = self.ids, self.tokenizer.model.tokenize, [], set()
+        for word in words:
+            match = self.simple(word.decode())
+            if not match:
+                rest.add(word)
+                continue
+            letters, marks = match.groups()
+            if marks:
+                stem, end = word[:-len(marks)], word[-len(marks):]  # marks have a byte each
+                marked.append((word, stem, end))
+                if end not in self.words:
+                    rest.add(end)
+                if stem in self.words:
+                    continue
+                word = stem
+            # The letters reach the model as one piece.
+            self.words[word] = b"".join([ids[token.id] for token in tokenize(letters.translate(self.letters))])
         self._learn_together(sorted(rest))
-        self.words.update([(word, self.words[word[:n]] + self.words[word[n:]]) for word, n in marked.items()])
+        self.words.update([(word, self.words[stem] + self.words[end]) for word, stem, end in marked])
 
     def _learn_together(self, words: list[bytes]) -> None:
         """Encode many words as one text; each token's place tells which word it is from."""
