@@ -29,6 +29,14 @@ HEADINGS = {"h1", "h2", "h3"}
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu\w*|side-?bar|comments?|replies|disqus|cookies?|consent|"
     r"notices?|share|social|related|recommend\w*|bread-?crumbs?|footer|masthead|newsletter|subscri\w*|pop-?up|modal|login|search)(?:$|[\s_-])")
+LAYOUT = re.compile(r"(?:^|[_-])(?:has|have|no|non|not|with|without|show|hide|near|beside)[_-]")  # says what else the page has
+BY_NAME, BY_TAG = 1, 2  # why a container stands beside the article
+
+
+def named_aside(attributes: dict[str, str | None]) -> bool:
+    """Whether classes, id or role name something beside the article, such as `side-bar` but not `has-sidebar`."""
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''} {attributes.get('role') or ''}".lower().split()
+    return any(ASIDE_NAMES.search(name) and not LAYOUT.search(name) for name in names)
 
 
 class Page(HTMLParser):
@@ -37,7 +45,9 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[str, ...], bool, str, int]] = []
-        self.open: list[tuple[str, str, bool]] = []  # tag, tag with classes, beside the article
+        self.open: list[tuple[str, str, int, int]] = []  # tag, tag with classes, why it is beside the article, number
+        self.numbers: list[tuple[int, ...]] = []  # which containers each block is in
+        self.count, self.block_aside = 0, 0
         self.silent: str | None = None
         self.until_block = False  # the silent element has no end tag
         self.parts: list[str] = []
@@ -45,12 +55,16 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.flush()
+        # Where names leave nothing, as on a page whose template calls everything a banner, only tags count.
+        least = BY_NAME if any(not beside for _, beside, _, _ in self.blocks) else BY_TAG
+        self.blocks = [(path, beside >= least, text, linked) for path, beside, text, linked in self.blocks]
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            beside = any(x for tag, _, x in self.open if tag != "header" or not self.heading)
-            self.blocks.append((tuple(name for _, name, _ in self.open), beside, text, self.linked))
+            beside = max([self.block_aside, *(x for tag, _, x, _ in self.open if tag != "header" or not self.heading)])
+            self.blocks.append((tuple(name for _, name, _, _ in self.open), beside, text, self.linked))
+            self.numbers.append(tuple(number for *_, number in self.open))
         self.parts, self.linked = [], 0
 
     def updatepos(self, i, j) -> int:
@@ -64,6 +78,7 @@ class Page(HTMLParser):
             self.flush()
             self.silent = None
             self.heading = tag in HEADINGS
+            self.block_aside = BY_NAME if tag not in CONTAINERS and named_aside(dict(attributes)) else 0
         if tag in SILENT:
             self.silent = tag
             following = UNCLOSED[tag].search(self.rawdata, self.at + 1) if tag in UNCLOSED else None
@@ -74,10 +89,10 @@ class Page(HTMLParser):
             self.parts.append(" ")
         elif tag in CONTAINERS:
             own = dict(attributes)
-            names = f"{own.get('class') or ''} {own.get('id') or ''} {own.get('role') or ''}".lower()
             classes = ".".join(sorted(set(re.sub(r"\d+", "", own.get("class") or "").split())))
-            beside = tag in ASIDE or tag == "header" or "hidden" in own or bool(ASIDE_NAMES.search(names))
-            self.open.append((tag, f"{tag}.{classes}" if classes else tag, beside and tag not in ("html", "body")))
+            beside = BY_TAG if tag in ASIDE or tag == "header" or "hidden" in own else BY_NAME if named_aside(own) else 0
+            self.count += 1
+            self.open.append((tag, f"{tag}.{classes}" if classes else tag, 0 if tag in ("html", "body") else beside, self.count))
 
     def handle_startendtag(self, tag, attributes) -> None:
         if tag not in SILENT:
@@ -91,7 +106,7 @@ class Page(HTMLParser):
         self.silent = None
         if tag in BLOCKS:
             self.flush()
-            self.heading = False
+            self.heading, self.block_aside = False, 0
         if tag == "a":
             self.link = False
         elif tag in CONTAINERS and any(tag == name for name, *_ in self.open):
@@ -134,9 +149,20 @@ class Page(HTMLParser):
         return path
 
     def text(self, path: str) -> str:
-        """The blocks in containers of this path, without what stands beside the article."""
+        """The blocks in containers of this path, without what stands beside the article.
+
+        Of several article elements with this path the longest counts; the others are teasers.
+        """
         names = tuple(path.split())
-        return "\n".join(text for own, beside, text, _ in self.blocks if not beside and own[:len(names)] == names)
+        inside = [(numbers[:len(names)], text) for (own, beside, text, _), numbers in zip(self.blocks, self.numbers)
+                  if not beside and own[:len(names)] == names]
+        if names and names[-1].partition(".")[0] == "article":
+            lengths: dict[tuple[int, ...], int] = defaultdict(int)
+            for number, text in inside:
+                lengths[number] += len(text)
+            longest = max(lengths, key=lengths.__getitem__, default=())
+            inside = [(number, text) for number, text in inside if number == longest]
+        return "\n".join(text for _, text in inside)
 
 
 def host_of(url):

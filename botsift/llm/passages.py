@@ -33,20 +33,23 @@ N_FEATURES = N_KINDS**2 + 2
 def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Features of all passages, and how many each text has; an empty text is one empty passage.
 
-    They are the shares of neighbouring character kinds, the variety of four-byte runs, and the passage's length.
+    They are the shares of neighbouring character kinds, the variety of four-byte runs, and the passage's length. A text's
+    features depend on that text alone: pairs and runs that would reach into a neighbour don't count.
     """
     sizes = np.array([max(1, len(text)) for text in texts])
     each = -(-sizes // PASSAGE)
     data = np.frombuffer(b"".join(text or b" " for text in texts), np.uint8)
     place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    left = np.repeat(sizes, sizes) - place  # bytes to the end of the text
     of = np.repeat(np.cumsum(each) - each, sizes) + place // PASSAGE
     total, kinds = int(each.sum()), _kind[data]
     lengths = np.bincount(of, minlength=total)
-    pairs = np.bincount(of[1:] * N_KINDS**2 + kinds[:-1] * N_KINDS + kinds[1:], minlength=total * N_KINDS**2)
+    pairs = (of[1:] * N_KINDS**2 + kinds[:-1] * N_KINDS + kinds[1:])[place[1:] > 0]
+    pairs = np.bincount(pairs, minlength=total * N_KINDS**2)
     wide = data.astype(np.uint32)
     runs = (wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24) * np.uint32(2654435761) >> 22
     seen = np.zeros(total * BINS, bool)
-    seen[of[:len(runs)] * BINS + runs] = True
+    seen[(of[:len(runs)] * BINS + runs)[left[:len(runs)] > 3]] = True
     expected = BINS * (1 - np.exp(-np.maximum(lengths, 1) / BINS))
     return np.column_stack([np.sqrt(pairs.reshape(total, -1) / lengths[:, None]), seen.reshape(total, -1).sum(1) / expected,
                             np.log2(lengths + 1) / 10]).astype(np.float32), each
