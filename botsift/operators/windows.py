@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.functions.timecols import epoch_seconds, floor_to
+from botsift.session import materialize
 
 EVENT_COLUMNS = ("unix_time", "category_id", "ip", "type")
 
@@ -121,15 +122,31 @@ def window_count_histogram(counts: DataFrame) -> DataFrame:
     return per_ip.groupBy("count").agg(F.sum("pairs").alias("windows"), F.count(F.lit(1)).alias("ips"))
 
 
-def running_count(events: DataFrame, window_s: int = 10, order_col: str = "received_at") -> DataFrame:
+BUSY = 1_000_000  # events of one address in one window that a task numbers at most, about
+
+
+def running_count(events: DataFrame, window_s: int = 10, order_col: str = "received_at", busy: int = BUSY) -> DataFrame:
     """Each counted event with its 1-based arrival position within its (window, IP).
 
-    Positions follow ``order_col``; events with equal arrival take positions
-    in an unspecified order.  A (window, IP) holds at most one window's worth
-    of one address's traffic, so each window partition is bounded by time.
+    Positions follow the timestamp ``order_col``; events with equal arrival take
+    positions in an unspecified order.  Where an address floods a window, its
+    events are cut into spans of arrival that are numbered side by side; the
+    number of events in the spans before is then added.
     """
     tagged = with_window(events.filter(is_counted()), window_s)
-    position = F.row_number().over(Window.partitionBy("ws", "ip").orderBy(order_col))
+    arrival = F.unix_micros(order_col)
+    spans = _spans_of_busy_windows(tagged, arrival, busy)
+    if spans.isEmpty():
+        position = F.row_number().over(Window.partitionBy("ws", "ip").orderBy(order_col))
+    else:
+        key = ["ws", "ip", "span"]
+        tagged = tagged.join(spans, ["ws", "ip"], "left").withColumn(
+            "span", F.coalesce(F.size(F.filter("cuts", lambda cut: cut < arrival)), F.lit(0))).drop("cuts")
+        before = Window.partitionBy("ws", "ip").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)  # one row per span
+        earlier = tagged.join(spans, ["ws", "ip"], "left_semi").groupBy(*key).agg(F.count(F.lit(1)).alias("n")).select(
+            *key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+        tagged = tagged.join(earlier, key, "left")
+        position = F.row_number().over(Window.partitionBy(*key).orderBy(order_col)) + F.coalesce("earlier", F.lit(0))
     return tagged.select(
         F.timestamp_seconds("ws").alias("time_from"),
         F.timestamp_seconds(F.col("ws") + (window_s - 1)).alias("time_to"),
@@ -137,6 +154,17 @@ def running_count(events: DataFrame, window_s: int = 10, order_col: str = "recei
         position.cast("bigint").alias("requests"))
 
 
+def _spans_of_busy_windows(tagged: DataFrame, arrival: Column, busy: int) -> DataFrame:
+    """``(ws, ip, cuts)``: arrival times that cut each flooded window into spans of about ``busy`` events or fewer.
+
+    They are found in a sample, in which such a window has hundreds of events; one that is missed is only slower.
+    """
+    share = min(1.0, 1_000 / busy)
+    sampled = tagged.select("ws", "ip", arrival.alias("at")).sample(share, seed=7).groupBy("ws", "ip").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("at", [i / 64 for i in range(1, 64)]).alias("cuts"))
+    return materialize(sampled.filter(F.col("n") > busy * share / 2).select("ws", "ip", F.array_distinct("cuts").alias("cuts")))
+
+
 def peak_per_window(events: DataFrame, window_s: int = 10, order_col: str = "received_at") -> DataFrame:
     """Per (window, IP): the event with the highest running count, with the full count.
 

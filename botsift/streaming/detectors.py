@@ -9,9 +9,8 @@ Windowed detector (two queries, as deployed):
 * the *label* query reads the same source and flags each micro-batch against
   a list snapshot, appending every event to the labelled table.
 
-Running-count detector (one query): ``applyInPandasWithState`` carries a
-never-expiring count per (window, IP) and gives every event its running
-count; ``foreachBatch`` then updates the list (touch release) and labels the
+Running-count detector (one query): a state store carries a never-expiring
+count per (window, IP) and every event gets its running count; ``foreachBatch`` then updates the list (touch release) and labels the
 batch against the updated list.
 
 Clocks are injectable: ``clock(batch_id)`` returns the epoch second used as
@@ -29,7 +28,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StructField, StructType
 
 from botsift.config import RUNNING, TOUCH, WINDOWED, DetectorConfig
 from botsift.functions.timecols import epoch_seconds, floor_to
@@ -39,6 +39,10 @@ from botsift.streaming.appended import AppendedTable
 from botsift.streaming.store import BatchTable, SnapshotStore
 
 
+# Keeps counters on disk, so that their number isn't bounded by an executor's memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
 def wall_clock(_batch_id: int) -> int:
     return int(time.time())
 
@@ -120,42 +124,46 @@ def start_windowed_labels(events: DataFrame, store: SnapshotStore, sink: BatchTa
 
 # ----------------------------------------------------------------- running
 
-_COUNT_STATE = "count long"
 
+class RunningCount(StatefulProcessor):
+    """Numbers the events of a (window, IP) across micro-batches; a counter is all that is kept.
+
+    Events of a batch arrive in portions and leave as they come, so a busy address is never held whole.
+    """
 
-def _running_output_schema(events: DataFrame) -> str:
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in events.schema.fields]
-    return ", ".join(fields + ["ws long", "requests long"])
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counted = handle.getValueState("counted", "n long")
 
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        n = self.counted.get()[0] if self.counted.exists() else 0
+        for portion in rows:
+            portion["requests"] = range(n + 1, n + 1 + len(portion))
+            n += len(portion)
+            yield portion
+        self.counted.update((n,))
 
-def running_counts(events: DataFrame, cfg: DetectorConfig = RUNNING, order_col: str = "received_at") -> DataFrame:
-    """Per-event running count per (window, IP), carried across micro-batches without expiry.
+    def close(self) -> None:
+        pass
 
-    Within a batch, events are ordered by ``order_col``; the state holds one
-    counter per (window, IP).
-    """
-    counted = events.filter(is_counted()).withColumn("ws", floor_to(epoch_seconds("unix_time"), cfg.window_s))
-    columns = list(events.columns)
 
-    def count(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order_col, kind="stable")
-        pdf["requests"] = range(seen + 1, seen + 1 + len(pdf))
-        state.update((seen + len(pdf),))
-        yield pdf[columns + ["ws", "requests"]]
+def running_counts(events: DataFrame, cfg: DetectorConfig = RUNNING) -> DataFrame:
+    """Per-event running count per (window, IP), carried across micro-batches without expiry.
 
-    return counted.groupBy("ws", "ip").applyInPandasWithState(
-        count, _running_output_schema(events), _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    Within a batch, events of a (window, IP) are numbered in the order they reach the counter. Those without an address or
+    time aren't counted; they belong to no window and have no number. The query needs the state store in ``STATE_STORE``.
+    """
+    tagged = events.withColumn("ws", floor_to(epoch_seconds("unix_time"), cfg.window_s))
+    schema = StructType([*tagged.schema.fields, StructField("requests", LongType())])
+    counted = tagged.filter(is_counted()).groupBy("ws", "ip").transformWithStateInPandas(
+        RunningCount(), schema, "Append", "None")
+    return counted.select(*tagged.columns, "requests").unionByName(
+        tagged.filter(~is_counted()).withColumn("requests", F.lit(None).cast("long")))
 
 
 def start_running_detector(events: DataFrame, store: SnapshotStore, sink: BatchTable | AppendedTable, checkpoint: str,
                            cfg: DetectorConfig = RUNNING, clock: Callable[[int], int] = wall_clock,
                            trigger: dict | None = None, extra_columns=()):
-    """Start the running-count detector: count, update the list (touch), then label, per batch.
-
-    Only events with an IP and event time take part; as in the stored-data
-    jobs, they are the ones counted and flagged.
-    """
+    """Start the running-count detector: count, update the list (touch), then label, per batch."""
     spark = events.sparkSession
     policy = cfg.release
 
@@ -165,11 +173,13 @@ def start_running_detector(events: DataFrame, store: SnapshotStore, sink: BatchT
         per_key = batch.groupBy("ws", "ip").agg(F.max("requests").alias("requests"))
         detections = (per_key.filter(hot_condition(F.col("requests"), cfg.threshold, cfg.inclusive))
                       .groupBy("ip").agg(F.max("requests").alias("requests")))
-        seen = batch.select("ip").distinct() if policy == TOUCH else None
+        seen = batch.filter("requests IS NOT NULL").select("ip").distinct() if policy == TOUCH else None
         store.write(R.changes(store.read(spark, batch_id - 1), detections, seen, now, cfg.ttl_s, policy), batch_id)
         sink.write(_labelled(batch, store.read(spark, batch_id), now, extra_columns), batch_id)
         batch.unpersist()
 
     writer = (running_counts(events, cfg).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(step_and_label))
-    return writer.trigger(**(trigger or {"processingTime": f"{cfg.step_s} seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": f"{cfg.step_s} seconds"}))
+    with _settings(spark, STATE_STORE):
+        return writer.start()
