@@ -181,11 +181,7 @@ def by_day(labelled: DataFrame) -> DataFrame:
 
 def overwrite_day(table: PartTable, labels: DataFrame, day: date) -> None:
     """Put the labelled events of one day in place of those that the table holds for it; other days stay as they are."""
-    rows = materialize(by_day(labels).filter(F.col("day") == F.lit(day)))
-    if rows.isEmpty():  # there is no new part to take the old one's place
-        rows.drop("day").write.mode("overwrite").parquet(f"{table.root}/day={day}")
-    else:
-        table.replace(rows)
+    table.replace(by_day(labels).filter(F.col("day") == F.lit(day)), (str(day),))
 
 
 def labelled_day_overwrite(spark: SparkSession, folder: str, day: date = DAY) -> DataFrame:

@@ -23,15 +23,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
-def put_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that appears with all of its text or not at all. A file that is there already stays."""
+def put_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears with all of its text or not at all. False if the file is there already; it stays."""
     files, target = _open(spark, path)
     _, draft = _open(spark, f"{path}.{uuid.uuid4().hex}.draft")
     out = files.create(draft)
     out.write(bytearray(text.encode()))
     out.close()
-    if not files.rename(draft, target):
+    done = not files.exists(target) and bool(files.rename(draft, target))
+    if not done:
         files.delete(draft, False)
+    return done
 
 
 def get_text(spark: SparkSession, path: str) -> str:

@@ -8,11 +8,14 @@ batch never overwrites the list it reads: batch ``n`` reads that of ``n - 1``.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.operators.registry import REGISTRY_COLUMNS, REGISTRY_SCHEMA
-from botsift.streaming.files import exists, matching, remove
+from botsift.streaming.files import exists, get_text, matching, put_text, remove
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -154,26 +157,37 @@ class BatchTable:
 
 
 class PartTable:
-    """A Parquet table in one folder per value of a column.
+    """A Parquet table in parts, one per value of a column, of which a write replaces whole ones at once.
 
-    A write replaces the parts that its rows belong to and no others. Spark moves them into place when all tasks have
-    ended, so a write that fails changes nothing and one that is repeated adds nothing.
+    New parts go into a folder of their own. A small file then names the folders that make up the table; it appears at
+    once, so readers see all parts of a write or none, and a write that fails or stops changes nothing. Replaced parts stay
+    for readers who are still at them.
     """
 
     def __init__(self, root: str, part: str):
-        self.root = root
+        self.root = root.rstrip("/")
         self.part = part
 
-    def replace(self, rows: DataFrame) -> None:
-        (rows.hint("rebalance", self.part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.part).parquet(self.root))
+    def replace(self, rows: DataFrame, parts: tuple[str, ...] = ()) -> None:
+        """Put rows in place of the parts that they belong to, and of `parts`, which may have no rows any more."""
+        spark, folder = rows.sparkSession, f"{self.root}/{uuid.uuid4().hex}"
+        rows.withColumn("_part", F.col(self.part)).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+        number, current = self._current(spark)
+        new = {path.rpartition("_part=")[2]: path for path in matching(spark, f"{folder}/_part=*")}
+        current = {name: path for name, path in current.items() if name not in parts} | new
+        if not put_text(spark, f"{self.root}/{number + 1:012d}.parts", json.dumps(current)):
+            raise RuntimeError(f"{self.root} was written to by someone else meanwhile")
 
     def append(self, rows: DataFrame) -> None:
         """Write the parts that the table doesn't have yet; a run that was stopped goes on where it ended."""
-        if exists(rows.sparkSession, self.root):
-            done = self.read(rows.sparkSession, rows.schema).select(F.col(self.part).alias("_done")).distinct()
-            rows = rows.join(done, F.col(self.part).eqNullSafe(F.col("_done")), "left_anti")
-        self.replace(rows)
+        done = self.read(rows.sparkSession, rows.schema).select(F.col(self.part).alias("_done")).distinct()
+        self.replace(rows.join(done, F.col(self.part).eqNullSafe(F.col("_done")), "left_anti"))
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.root)
+        _, current = self._current(spark)
+        return spark.read.schema(schema).parquet(*current.values()) if current else spark.createDataFrame([], schema)
+
+    def _current(self, spark: SparkSession) -> tuple[int, dict[str, str]]:
+        """The number of the newest write, and the folder of each part."""
+        written = matching(spark, f"{self.root}/*.parts")
+        return (int(written[-1].rpartition("/")[2].partition(".")[0]), json.loads(get_text(spark, written[-1]))) if written else (0, {})

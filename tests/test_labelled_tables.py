@@ -106,3 +106,20 @@ def test_stored_day_is_replaced_by_the_backfill(spark, data_dir):
     new = replay.backfill_windowed_labels(spark, folder).drop("batch_time").filter(that_day)
     expected = labelled_events(spark, folder).filter(~that_day).unionAll(new)
     assert _same(replay.labelled_day_overwrite(spark, folder), expected)
+
+
+def test_a_day_is_replaced_at_once_or_not_at_all(spark, tmp_path, monkeypatch):
+    def frame(n):
+        return spark.createDataFrame([(n, "a"), (n, None)], "n int, part string")
+
+    table = PartTable(str(tmp_path / "table"), "part")
+    assert table.read(spark, "n int, part string").isEmpty()
+    table.replace(frame(1))
+    with monkeypatch.context() as stopped, pytest.raises(OSError):
+        stopped.setattr("botsift.streaming.store.put_text", lambda *_: (_ for _ in ()).throw(OSError("made up")))
+        table.replace(frame(2))
+    reader = table.read(spark, "n int, part string")
+    assert _same(reader, frame(1))
+    table.replace(frame(3).where("part = 'a'"))
+    assert _same(reader, frame(1))  # who reads the old parts still can
+    assert _same(table.read(spark, "n int, part string"), spark.createDataFrame([(3, "a"), (1, None)], "n int, part string"))
