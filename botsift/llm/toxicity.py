@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsift.llm.batches import limit_batches, text_slices, utf8
@@ -22,6 +22,7 @@ GRADES = 4
 FITTED_DOCUMENTS = 12_000
 VOCABULARY = 1_024
 STEM = 4
+TOXIC_SHARE = 0.3  # of the labels' weight in the fit
 LEAST_TEXTS = 4  # toxic texts of the sample that a word must occur in
 PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
 
@@ -56,10 +57,13 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - total, -50, 50)))
 
 
-def fit_severity(documents: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENTS) -> SeverityModel:
-    """Fit on at most `most` labelled documents. Without toxic or without other ones, nothing is rated toxic."""
+def fit_severity(documents: DataFrame, labels: DataFrame, where: Column | None = None, most: int = FITTED_DOCUMENTS) -> SeverityModel:
+    """Fit on at most `most` labelled documents; `where` restricts the labels by labelled_id.
+
+    Toxic labels count TOXIC_SHARE of all however many there are. Without toxic or without other ones, nothing is rated toxic.
+    """
     limit_batches(documents.sparkSession)
-    sample = labelled_sample(documents, labels, "toxic", most)
+    sample = labelled_sample(documents, labels, "toxic", most, where)
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -92,12 +96,14 @@ def fit_severity(documents: DataFrame, labels: DataFrame, most: int = FITTED_DOC
     label, lengths = np.array([row.label for row in rows]), np.array([max(1, row.n) for row in rows])
     density = np.where(x > 0, np.exp(np.maximum(x, 1) - 1), 0)[:, typical].sum(1) / lengths
     grade = label * (1 + np.searchsorted(np.quantile(density[label == 1], [1 / 3, 2 / 3]), density, side="left"))
-    model.weights, model.thresholds = fit_ordinal(x, grade)
+    weight = np.where(label == 1, TOXIC_SHARE / label.mean(), (1 - TOXIC_SHARE) / (1 - label.mean()))
+    model.weights, model.thresholds = fit_ordinal(x, grade, weight)
     return model
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, penalty: float = 3e-4, steps: int = 500) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds that maximise the penalised likelihood, by Adam on all rows."""
+def fit_ordinal(x: np.ndarray, grade: np.ndarray, weight: np.ndarray | float = 1.0, penalty: float = 3e-4,
+                steps: int = 500) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ascending thresholds that maximise the penalised likelihood, by Adam on all rows; each counts `weight`."""
     k, n = GRADES - 1, len(x)
     theta = np.concatenate([np.zeros(x.shape[1]), [1.0], np.zeros(k - 1)])  # weights, first threshold, log gaps
     m, v, rows = np.zeros_like(theta), np.zeros_like(theta), np.arange(n)
@@ -109,7 +115,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, penalty: float = 3e-4, steps:
         below[:, 1:-1] = 1 / (1 + np.exp(np.clip((x @ weights)[:, None] - cuts, -50, 50)))
         slope = below * (1 - below)
         chance = np.maximum(below[rows, grade + 1] - below[rows, grade], 1e-9)
-        upper, lower = slope[rows, grade + 1] / chance, slope[rows, grade] / chance
+        upper, lower = weight * slope[rows, grade + 1] / chance, weight * slope[rows, grade] / chance
         on_cuts = np.array([(lower * (grade == c + 1) - upper * (grade == c)).sum() for c in range(k)]) / n
         on_gaps = np.cumsum(on_cuts[::-1])[::-1][1:] * gaps
         gradient = np.concatenate([x.T @ (upper - lower) / n + penalty * weights, [on_cuts.sum()], on_gaps])
