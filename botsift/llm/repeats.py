@@ -31,8 +31,9 @@ from botsift.llm.storage import store
 LENGTH = 200
 ANCHOR = 32  # a power of two
 WORD = 8  # bytes that the sort looks at together
-SLICE = 2 << 20  # bytes of text whose anchors are sought together
-SORTED = 1_500_000  # starts that are sorted together, if anchors allow
+SLICE = 1 << 20  # bytes of text whose anchors are sought together; each takes about a hundred more meanwhile
+SORTED = 400_000  # starts that are sorted together, if anchors allow
+HELD = 32 << 20  # bytes of text that are held for it; starts apart from each other bring 200 each
 CROWDED = 100_000  # starts of one anchor that are still sorted in one task
 
 _values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -169,7 +170,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         held: list[pa.RecordBatch] = []
         for rows in batches:
             held.append(rows)
-            if sum(starts_in(x) for x in held) < SORTED:
+            if sum(starts_in(x) for x in held) < SORTED and sum(x.nbytes for x in held) < HELD:
                 continue
             table = pa.Table.from_batches(held).combine_chunks()
             anchor = table.column("anchor").to_numpy()
