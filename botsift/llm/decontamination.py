@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from botsift.llm.batches import limit_batches, text_slices, utf8
 
 MASKS = ("11111", "1101101", "1011011", "110010011", "1010111")  # each looks at five words
+SHORT = ("1", "11", "111", "1111")  # for items of just so many words, all of which have to be there
 SIMILARITY = 0.8
 ITEMS_AT_ONCE = 20_000  # benchmark items that a pass over the documents looks for
 RUN = 3  # words that have to agree in a row to count in an overlay
@@ -53,8 +54,12 @@ class Items:
         self.known = {word: n for n, word in enumerate(dict.fromkeys(word for words in split for word in words), 1)}
         self.words = [np.array([self.known[word] for word in words], np.uint64) for words in split]
         seeds, items, places = [], [], []
-        for mask_number, mask in enumerate(MASKS):
+        lengths = {len(words) for words in self.words}
+        self.masks = [(n, mask) for n, mask in enumerate(MASKS + SHORT) if mask in MASKS or len(mask) in lengths]
+        for mask_number, mask in self.masks:
             for item, words in enumerate(self.words):
+                if mask in SHORT and len(words) != len(mask):
+                    continue
                 own = _seeds(words, mask)
                 seeds.append(own ^ np.uint64(mask_number))
                 items.append(np.full(len(own), item))
@@ -70,7 +75,7 @@ class Items:
     def hits(self, words: np.ndarray) -> set[tuple[int, int]]:
         """(item, where in the words it would begin) of all seeds that agree."""
         found = []
-        for number, mask in enumerate(MASKS):
+        for number, mask in self.masks:
             seeds = _seeds(words, mask) ^ np.uint64(number)
             at = np.flatnonzero(self.filter[seeds >> np.uint64(64 - FILTER_BITS)])
             first, last = (np.searchsorted(self.seeds, seeds[at], side) for side in ("left", "right"))
@@ -109,8 +114,8 @@ class Items:
 def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, text_hash (XXH64, seed 42), item_id, similarity, first_word and last_word of every benchmark item in a document.
 
-    Words are runs of letters and digits, in lower case. Items with fewer than five words have no seed and are never
-    found; null texts contain nothing. A document that contains an item several times has several rows. The benchmark
+    Words are runs of letters and digits, in lower case. Items of fewer than five words have to be there word for word;
+    those without a word, and null texts, match nothing. A document that contains an item several times has several rows. The benchmark
     is looked for in blocks of at most ITEMS_AT_ONCE items, with a pass over the documents for each.
     """
     session = documents.sparkSession

@@ -2,7 +2,9 @@
 
 Each language and source has its own usual values. They are estimated by the minimum covariance determinant: the mean
 and covariance of the three quarters of the documents that lie closest together, found by repeated concentration
-steps over all documents. A document whose transformed statistics lie too far out (Mahalanobis) is rejected.
+steps over all documents. A small group says little about itself, so what is usual in its language, and in turn what is
+usual in all documents, always counts as PRIOR documents more: the fewer a group has, the more it is judged by the others.
+A document whose transformed statistics lie too far out (Mahalanobis) is rejected.
 """
 
 from __future__ import annotations
@@ -26,9 +28,9 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 CORE = 0.75  # share of a group's documents that the estimate rests on
 STEPS = 4  # concentration steps; estimates hardly move after the third
-FLOOR = (0.08, 0.035, 0.06, 0.12, 0.12, 0.10)  # least spread of each value, so that mostly constant ones don't reject
+FLOOR = (0.08, 0.035, 0.06, 0.08, 0.12, 0.10)  # least spread of each value, so that mostly constant ones don't reject
 LIMIT = 60.0  # squared distance: far beyond what normal values reach in six dimensions (0.999999: 41)
-LEAST_GROUP = 50  # smaller groups are judged with the rest of their language; a smaller rest isn't judged
+PRIOR = 50  # documents' worth of the language's estimate in that of a source, and of all documents' in that of a language
 
 
 @F.pandas_udf(StructType([StructField(name, LongType()) for name in STATISTICS]))
@@ -68,16 +70,27 @@ def _name(column: Column) -> Column:
 
 
 @F.pandas_udf(StructType([StructField(name, ArrayType(DoubleType())) for name in ("mean", "inverse")]))
-def _solve(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.DataFrame:
-    """Mean and inverse covariance from sums; the floor keeps every covariance invertible."""
+def _solve(*levels: pd.Series) -> pd.DataFrame:
+    """Mean and inverse covariance from n, sums and products of all documents, the language and the source, in this order.
+
+    The floor keeps every covariance invertible.
+    """
     rows = []
-    for count, total, product in zip(n, sums, products):
-        mean, p = np.asarray(total) / count, len(total)
-        spread = np.asarray(product).reshape(p, p) / count - np.outer(mean, mean)
+    for row in zip(*levels):
+        mean, product = 0.0, 0.0
+        for n, total, products in zip(row[::3], row[1::3], row[2::3]):
+            prior = PRIOR if np.ndim(mean) else 0
+            mean = (np.asarray(total) + prior * mean) / (n + prior)
+            product = (np.asarray(products) + prior * product) / (n + prior)
+        spread = product.reshape(len(mean), -1) - np.outer(mean, mean)
         rows.append((mean.tolist(), np.linalg.inv(spread + np.diag(np.square(FLOOR))).ravel().tolist()))
     return pd.DataFrame(rows, columns=["mean", "inverse"])
 
 
+def _added(name: str, length: int) -> Column:
+    return F.array(*(F.sum(F.col(name)[i]) for i in range(length))).alias(name)
+
+
 def _distance(values: Column, mean: Column, inverse: Column) -> Column:
     p = len(FLOOR)
     apart = [values[i] - mean[i] for i in range(p)]
@@ -85,51 +98,59 @@ def _distance(values: Column, mean: Column, inverse: Column) -> Column:
 
 
 def usual_values(documents: DataFrame) -> DataFrame:
-    """lang, source, mean and inverse for each group of documents; source is null for the small ones of a language."""
+    """lang, source, mean and inverse for each group of documents that pass the hard limits."""
     limit_batches(documents.sparkSession)
     stats = text_statistics("text")
     measured = documents.select(_name(documents.lang).alias("lang"), _name(documents.source).alias("source"), stats.alias("s"))
     rows = store(measured.where(~base_failed(F.col("s"))).select("lang", "source", F.array(*_values(F.col("s"))).alias("x")), "values")
-    sizes = rows.groupBy("lang", "source").count()
-    small = F.col("count") < LEAST_GROUP
-    rows = rows.join(sizes, ["lang", "source"]).select("lang", F.when(~small, F.col("source")).alias("source"), "x")
-    p = len(FLOOR)
-    group = [F.col("lang"), F.col("source")]
-    start = rows.groupBy(*group).agg(F.count("*").alias("n"), F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(p))).alias("mean"))
-    usual = store(start.where(f"n >= {LEAST_GROUP}").withColumn("inverse", F.array(*(
-        F.lit(1 / FLOOR[i // p] ** 2 if i % (p + 1) == 0 else 0.0) for i in range(p * p)))), "usual")
-    for _ in range(STEPS):
-        far = _with_usual(rows, usual).withColumn("far", _distance(F.col("x"), F.col("mean"), F.col("inverse"))).select("lang", "source", "x", "far")
-        edges = far.groupBy(*group).agg(F.percentile_approx("far", CORE).alias("edge")).select(
-            F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "edge")
-        core = far.join(edges, (F.col("lang") == F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))).where("far <= edge")
-        sums = core.groupBy(*group).agg(
-            F.count("*").alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(p))).alias("sums"),
-            F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(p) for j in range(p))).alias("products"))
-        usual = store(sums.withColumn("fit", _solve("n", "sums", "products")).select("lang", "source", "n", "fit.*"), "usual")
-    return usual
+    p, group = len(FLOOR), ["lang", "source"]
+
+    def medians(name: str) -> Column:
+        return F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(p))).alias(name)
 
+    def with_prior(own: str, n: str, prior: Column) -> Column:
+        return F.transform(F.arrays_zip(F.col(own).alias("own"), prior.alias("prior")), lambda pair: (
+            F.col(n) * pair["own"] + PRIOR * pair["prior"]) / (F.col(n) + PRIOR))
 
-def _with_usual(rows: DataFrame, usual: DataFrame, how: str = "inner") -> DataFrame:
-    usual = usual.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "mean", "inverse")
-    return rows.join(usual, (rows.lang == F.col("of_lang")) & rows.source.eqNullSafe(F.col("of_source")), how).drop("of_lang", "of_source")
+    of_lang = rows.groupBy("lang").agg(F.count("*").alias("n_lang"), medians("own_lang")).withColumn("all", rows.select(medians("all")).scalar())
+    start = rows.groupBy(*group).agg(F.count("*").alias("n"), medians("own")).join(of_lang, "lang").withColumn(
+        "prior", with_prior("own_lang", "n_lang", F.col("all")))
+    usual = store(start.select(
+        *group, with_prior("own", "n", F.col("prior")).alias("mean"),
+        F.array(*(F.lit(1 / FLOOR[i // p] ** 2 if i % (p + 1) == 0 else 0.0) for i in range(p * p))).alias("inverse")), "usual")
+    for _ in range(STEPS):
+        far = rows.join(usual, group).select(*group, "x", _distance(F.col("x"), F.col("mean"), F.col("inverse")).alias("far"))
+        # Junk that is a source or language of its own is close to itself, but not as close as other documents are to theirs.
+        of_lang = far.groupBy("lang").agg(F.percentile_approx("far", CORE).alias("edge_of_lang")).withColumn(
+            "edge_of_all", far.select(F.percentile_approx("far", CORE)).scalar())
+        edges = far.groupBy(*group).agg(F.percentile_approx("far", CORE).alias("edge_of_source")).join(of_lang, "lang")
+        edges = store(edges.select(*group, F.least("edge_of_source", "edge_of_lang", "edge_of_all").alias("edge")), "edges")
+        chosen = far.join(edges, group).withColumn("x", F.when(F.col("far") <= F.col("edge"), F.col("x")))
+        own = store(chosen.groupBy(*group).agg(
+            F.count("x").alias("n"), F.array(*(F.coalesce(F.sum(F.col("x")[i]), F.lit(0.0)) for i in range(p))).alias("sums"),
+            F.array(*(F.coalesce(F.sum(F.col("x")[i] * F.col("x")[j]), F.lit(0.0)) for i in range(p) for j in range(p))).alias("products")), "sums")
+        adds = F.sum("n").alias("n"), _added("sums", p), _added("products", p * p)
+        of_lang = own.groupBy("lang").agg(*adds).select("lang", F.struct("n", "sums", "products").alias("language"))
+        everything = own.agg(*adds).select(F.struct("n", "sums", "products")).scalar()
+        levels = own.join(of_lang, "lang").withColumn("everything", everything)
+        usual = store(levels.select(*group, _solve(*(f"{level}{name}" for level in ("everything.", "language.", "") for name in (
+            "n", "sums", "products"))).alias("fit")).select(*group, "fit.*"), "usual")
+    return usual
 
 
 def judge(documents: DataFrame, usual: DataFrame | None = None) -> DataFrame:
     """All documents with a column `verdict` (in place of any they have): the statistics, base_failed, distance and kept.
 
-    Null and empty texts have no words and fail. A null language or source counts as a group of its own. Documents of
-    groups too small for an estimate have a null distance and are kept unless they fail the limits.
+    Null and empty texts have no words and fail. A null language or source counts as a group of its own. Groups that `usual`
+    doesn't know have a null distance, and their documents are kept unless they fail the limits.
     """
     limit_batches(documents.sparkSession)
     usual = usual_values(documents) if usual is None else usual
-    own = usual.where("source IS NOT NULL").select(*(F.col(c).alias(f"_own_{c}") for c in ("lang", "source", "mean", "inverse")))
-    rest = usual.where("source IS NULL").select(*(F.col(c).alias(f"_rest_{c}") for c in ("lang", "mean", "inverse")))
+    own = usual.select(*(F.col(c).alias(f"_own_{c}") for c in ("lang", "source", "mean", "inverse")))
     columns, s = [f"`{name}`" for name in documents.columns if name != "verdict"], F.col("_stats")
     marked = documents.withColumn("_stats", text_statistics("text")).join(
-        own, (_name(F.col("lang")) == F.col("_own_lang")) & (_name(F.col("source")) == F.col("_own_source")), "left").join(
-        rest, _name(F.col("lang")) == F.col("_rest_lang"), "left")
-    far = _distance(F.array(*_values(s)), F.coalesce("_own_mean", "_rest_mean"), F.coalesce("_own_inverse", "_rest_inverse"))
+        own, (_name(F.col("lang")) == F.col("_own_lang")) & (_name(F.col("source")) == F.col("_own_source")), "left")
+    far = _distance(F.array(*_values(s)), F.col("_own_mean"), F.col("_own_inverse"))
     return marked.select(*columns, F.struct(
         "_stats.*", base_failed(s).alias("base_failed"), far.alias("distance"),
         (~base_failed(s) & F.coalesce(far <= LIMIT, F.lit(True))).alias("kept")).alias("verdict"))

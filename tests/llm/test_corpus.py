@@ -158,6 +158,23 @@ def test_changed_benchmark_passages_are_found(spark, texts):
     assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(1, 7), (2, 7)]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "So: alpha beta, gamma DELTA."), (2, "alpha beta delta gamma"), (3, "omega"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Alpha beta gamma delta"), (2, "omega!"), (3, "beta delta"), (4, " . "), (5, None)], "item_id int, text string")
+    assert sorted((row.doc_id, row.item_id) for row in decontamination.contaminated(docs, items).collect()) == [(1, 1), (2, 3), (3, 2)]
+    assert decontamination.contaminated(docs.limit(0), items).isEmpty() and decontamination.contaminated(docs, items.limit(0)).isEmpty()
+
+
+def test_small_sources_are_judged_by_their_language(spark, texts):
+    rng, words = random.Random(6), sorted(set(" ".join(text for text in texts[:30]).split()))
+    prose = lambda: ".\n".join(" ".join(rng.choices(words, k=9)) for _ in range(20))
+    junk = lambda: " ".join("".join(rng.choices("#$%&|ABC", k=7)) for _ in range(120))
+    rows = [(i, prose(), "en", "large") for i in range(150)] + [(200 + i, prose(), "en", f"small {i}") for i in range(5)]
+    rows += [(300 + i, junk(), "en", f"junk {i}") for i in range(3)] + [(400, junk(), "en", "large"), (401, junk(), None, None), (402, "", "en", "large")]
+    verdicts = quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()
+    assert {row.doc_id for row in verdicts if not row.verdict.kept} == {300, 301, 302, 400, 401, 402}
+
+
 def test_main_text_uses_the_path_of_the_host(spark):
     page = lambda body, menu="x": f"<html><body><nav>menu {menu}</nav><div class='story n12'>{body}</div><div class='comments'><p>{'a comment ' * 40}</p></div><div class=other><p>{'teaser ' * 9}</p></div></body>"
     rows = [(i, "https://a.example/x", page(f"<h1>T&amp;{i}</h1><p>Some  long\n text {'word ' * 20}</p><script>no()</script>")) for i in range(4)]
@@ -183,6 +200,28 @@ def test_left_out_end_tags_do_not_silence_the_page(start):
     assert page.text(page.best()) == "Title\nText"
 
 
+ARTICLE = f"<h1>Title</h1><p>{' '.join(['word'] * 30)}</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>", "<div id=content-with-sidebar>{}</div>",
+    "<article>{}<p class=advert>buy</p><p class='notice small'>read this</p></article>",
+    "<main><article><p>teaser</p></article><article>{}</article><article><p>other</p></article></main>",
+    "<div class=banner>{}</div>"])
+def test_layout_classes_notices_and_teasers(page):
+    page = main_text.Page(f"<body><nav>menu</nav>{page.format(ARTICLE)}</body>")
+    assert page.text(page.best()) == "Title\n" + " ".join(["word"] * 30)
+
+
+def test_a_text_has_the_same_features_alone_and_among_others(texts):
+    values = [(text or "").encode() for text in texts]
+    together, each = passage_features(values)
+    ends = np.cumsum(each)
+    for value, n, end in zip(values, each, ends):
+        alone, count = passage_features([value])
+        assert count == [n] and (alone == together[end - n:end]).all()
+
+
 def test_text_statistics():
     assert quality_rules._measure("a b c\na b c\nÉ# x\n".encode())[:5] == (8, 9, 1, 1, 6)
     assert quality_rules._measure(b"") == (0,) * 7
