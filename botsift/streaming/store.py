@@ -44,12 +44,17 @@ class SnapshotStore:
         """Store what a batch changes: list rows with ``listed``, which is false for released ones."""
         self._put(changes, "changes", batch_id)
         if (batch_id + 1) % self.full_every == 0:
-            self._put(self.read(changes.sparkSession, batch_id), "full", batch_id)
+            # A retry must not read the copy that it writes.
+            self._put(self._merged(changes.sparkSession, batch_id, batch_id - 1), "full", batch_id)
             self._clean_up(changes.sparkSession)
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The list after a batch; the initial one before batch 0."""
-        full = [path for path in self._complete(spark, "full") if _batch_of(path) <= batch_id]
+        return self._merged(spark, batch_id, batch_id)
+
+    def _merged(self, spark: SparkSession, batch_id: int, newest_full: int) -> DataFrame:
+        """The list after a batch, from a full copy no newer than `newest_full` and the changes since."""
+        full = [path for path in self._complete(spark, "full") if _batch_of(path) <= newest_full]
         since = _batch_of(full[-1]) if full else -1
         changed = [path for path in self._complete(spark, "changes") if since < _batch_of(path) <= batch_id]
         if full:
