@@ -41,6 +41,7 @@ from botsift.streaming.store import BatchTable, SnapshotStore
 
 # Keeps counters on disk, so that their number isn't bounded by an executor's memory.
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+DETECTION_PARTS = 8  # of a batch's hot addresses, which are few beside its events
 
 
 def wall_clock(_batch_id: int) -> int:
@@ -91,8 +92,9 @@ def start_windowed_list(events: DataFrame, store: SnapshotStore, checkpoint: str
     def update(changed: DataFrame, batch_id: int) -> None:
         now = clock(batch_id)
         hot = changed.filter(hot_condition(F.col("count"), cfg.threshold, cfg.inclusive))
-        # Read several times below; without this, the stateful part would run as often.
-        detections = hot.groupBy("ip").agg(F.max("count").alias("requests")).persist()
+        # Read several times below; without this, the stateful part would run as often. Each read has as many tasks as there are
+        # parts, and each task reports the metrics of the state store to the driver, so the few rows get few parts.
+        detections = hot.groupBy("ip").agg(F.max("count").alias("requests")).coalesce(DETECTION_PARTS).persist()
         previous = store.read(spark, batch_id - 1)
         store.write(R.changes(previous, detections, None, now, cfg.ttl_s, cfg.release), batch_id)
         detections.unpersist()
