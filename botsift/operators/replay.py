@@ -47,7 +47,7 @@ from pyspark.sql import functions as F
 from botsift.config import SWEEP, TOUCH, DetectorConfig
 from botsift.functions.timecols import batch_time, epoch_seconds, floor_to
 from botsift.operators.screen import bloom_filter
-from botsift.operators.windows import hot_condition
+from botsift.operators.windows import hot_condition, spread
 from botsift.session import materialize
 
 UNBOUNDED = Window.unboundedPreceding
@@ -85,7 +85,7 @@ def _with_late(rows: DataFrame, batches: DataFrame, cfg: DetectorConfig) -> Data
     """Add ``late`` and the counted rows ``c`` to counts by window ``ws`` and batch."""
     late = F.lit(False)
     if cfg.watermark_s is not None:
-        rows = rows.join(batches.select("bseq", "wm"), "bseq", "left")
+        rows = rows.join(F.broadcast(batches.select("bseq", "wm")), "bseq", "left")  # one row per batch
         late = F.coalesce(F.col("ws") + F.lit(cfg.window_s) <= F.col("wm"), F.lit(False))
     has_window = F.col("ws").isNotNull()
     return (rows.withColumn("late", has_window & late)
@@ -115,8 +115,8 @@ def prepare(events: DataFrame, start_list: DataFrame, cfg: DetectorConfig, lists
     else:
         batches = batches.withColumn("wm", F.lit(None).cast("bigint"))
 
-    keyed = (events.filter(F.col("ip").isNotNull())
-             .groupBy("ip", floor_to(t, cfg.window_s).alias("ws"), "bseq", "bclock").agg(F.count(F.lit(1)).alias("rows")))
+    keyed = events.filter(F.col("ip").isNotNull()).select("ip", floor_to(t, cfg.window_s).alias("ws"), "bseq", "bclock")
+    keyed = spread(keyed, "ip", "ws").groupBy("ip", "ws", "bseq", "bclock").agg(F.count(F.lit(1)).alias("rows"))
     if lists:
         totals = keyed.filter(F.col("ws").isNotNull()).select("ip", "ws", F.col("rows").alias("n"))
         totals = (totals.unionByName(counts) if counts is not None else totals).groupBy("ip", "ws").agg(F.sum("n").alias("n"))

@@ -7,9 +7,10 @@ event times ``s <= t < s + w``.  The windowed detector reports a window as
 ``[start, start + w)``; the running-count detector keys its state by the
 inclusive bounds ``[start, start + w - 1]``.
 
-All counting is plain ``groupBy``/``count`` with map-side partial aggregation,
+Counting is plain ``groupBy``/``count``, mostly with map-side partial aggregation,
 so an IP that sends a large share of the traffic is pre-aggregated in every
-task before the shuffle and cannot overload one reducer.
+task before the shuffle and cannot overload one reducer.  Jobs with nearly as
+many groups as events deal them by window first (see ``spread``).
 """
 
 from __future__ import annotations
@@ -32,6 +33,16 @@ def with_window(events: DataFrame, window_s: int = 10, name: str = "ws") -> Data
     return events.withColumn(name, floor_to(epoch_seconds("unix_time"), window_s))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by keys into as many tasks as the session has shuffle partitions, to be counted there.
+
+    Where nearly every row has a group of its own, counting before the shuffle only fills memory, and adaptive execution merges
+    partitions by their compressed size, so that a task's groups grow with the input. It leaves these partitions as they are.
+    Each key must be bounded, such as an address in a window.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def hot_condition(count: Column, threshold: int, inclusive: bool) -> Column:
     """The bot rule: ``count >= threshold`` (inclusive) or ``count > threshold``."""
     return count >= F.lit(threshold) if inclusive else count > F.lit(threshold)

@@ -152,3 +152,12 @@ def test_log_labels_match_file_by_file_run(spark, folder):
                    release=cfg.release, window=cfg.window_s)
     expected = {(rows[i]["file_path"], rows[i]["line_no"]): flag for i, flag in res.labels}
     assert {(r.file_path, r.line_no): r.is_bot for r in replay.log_backfill_labels(spark, folder).collect()} == expected
+
+
+def test_windows_are_counted_in_all_tasks_of_a_shuffle(spark):
+    """However few or many rows there are; else each task's groups grow with the input."""
+    rows = spark.range(400).selectExpr("concat('10.0.0.', id % 50) AS ip", "timestamp_seconds(id) AS unix_time", "id div 5 * 5 + 5 AS bseq", "id div 5 * 5 + 5 AS bclock")
+    listed = spark.createDataFrame([], "ip string, requests long, added_time long")
+    counts = replay.RP.watermarked_counts(replay.RP.prepare(rows, listed, WINDOWED, lists=False))
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert counts.agg({"count": "sum"}).first()[0] == 400
