@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from botsift.config import WINDOWED, DetectorConfig
 from botsift.functions.timecols import batch_time, epoch_seconds, floor_to
 from botsift.operators.replay import listed_after
-from botsift.operators.windows import hot_condition
+from botsift.operators.screen import bloom_filter
+from botsift.operators.windows import hot_condition, is_counted, spread
+from botsift.session import materialize
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -20,17 +22,20 @@ def settings_sweep(events: DataFrame, start_list: DataFrame, windows: Sequence[i
                    ages: Sequence[int], cfg: DetectorConfig = WINDOWED) -> DataFrame:
     """Flagged events, flagged IPs and detected IPs for every combination of settings, without a watermark.
 
-    The events are read once, into counts by the greatest length that divides all windows. Only addresses on the
-    starting list, or with enough events for the lowest threshold, are replayed.
+    Only addresses on the starting list, or with enough events for the lowest threshold, are replayed; a Bloom filter finds
+    their events. Few others pass it, and those are never flagged. The events are counted by the greatest length that divides
+    all windows.
     """
     cell, span = math.gcd(*windows), math.lcm(*windows)
-    counts = events.filter(F.col("ip").isNotNull()).groupBy(
-        "ip", floor_to(epoch_seconds("unix_time"), cell).alias("cell"), "bclock").agg(F.count(F.lit(1)).alias("rows"))
-    busy = counts.filter(F.col("cell").isNotNull()).groupBy("ip", floor_to(F.col("cell"), span)).agg(F.sum("rows").alias("n"))
+    t = epoch_seconds("unix_time")
+    spans = events.filter(is_counted()).select("ip", floor_to(t, span).alias("span"))
+    busy = spread(spans, "ip", "span").groupBy("ip", "span").agg(F.count(F.lit(1)).alias("n"))
     able = busy.filter(hot_condition(F.col("n"), min(thresholds), cfg.inclusive)).select("ip").union(start_list.select("ip")).distinct()
 
-    sized = counts.join(able, "ip").withColumn("window_s", F.explode(F.array(*map(F.lit, windows))))
-    sized = sized.groupBy("window_s", "ip", floor_to(F.col("cell"), F.col("window_s")).alias("ws"), "bclock").agg(F.sum("rows").alias("rows"))
+    suspect = bloom_filter(materialize(able))(F.col("ip"))
+    cells = events.filter(suspect).select("ip", floor_to(t, cell).alias("cell"), "bclock")
+    counts = spread(cells, "ip", "cell").groupBy("ip", "cell", "bclock").agg(F.count(F.lit(1)).alias("rows"))
+    sized = spread(counts.withColumn("window_s", F.explode(F.array(*map(F.lit, windows)))), "window_s", "ip").groupBy("window_s", "ip", floor_to(F.col("cell"), F.col("window_s")).alias("ws"), "bclock").agg(F.sum("rows").alias("rows"))
     so_far = Window.partitionBy("window_s", "ip", "ws").orderBy("bclock").rowsBetween(UNBOUNDED, 0)
     peaks = sized.withColumn("n", F.when(F.col("ws").isNotNull(), F.sum("rows").over(so_far))).groupBy("window_s", "ip", "bclock").agg(
         F.sum("rows").alias("rows"), F.max("n").alias("peak"))

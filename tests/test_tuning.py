@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def test_settings_sweep_equals_one_run_per_setting(spark, data_dir, tables):
     assert got == expected
 
 
+def test_settings_sweep_replays_only_addresses_that_can_be_listed(spark, capsys):
+    """In all tasks of a shuffle, however few or many rows there are."""
+    events = spark.range(3000).selectExpr("if(id < 50, 'busy', concat('slow', id)) AS ip", "timestamp_seconds(id % 7) AS unix_time", "5L AS bclock")
+    listed = spark.createDataFrame([("slow99", 1, 0)], "ip string, requests long, added_time long")
+    report = tuning.T.settings_sweep(events, listed, (10, 30), (20, 60), (600,))
+    report.explain()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert re.search(rf"hashpartitioning\(window_s#\d+, ip#\d+, {parts}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert sorted(map(tuple, report.collect())) == [(w, n, 600, *((51, 2, 1) if n == 20 else (1, 1, 0))) for w in (10, 30) for n in (20, 60)]
+
+
 def test_settings_sweep_of_nothing_has_a_row_per_setting(spark):
     events = spark.createDataFrame([], "ip string, unix_time timestamp, bclock long")
     listed = spark.createDataFrame([], "ip string, requests long, added_time long")
