@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botsift.functions.addresses import address_and_network
 from botsift.functions.timecols import epoch_seconds, floor_to
-from botsift.operators.windows import is_counted
+from botsift.operators.windows import is_counted, spread
 
 
 def behaving_like_bots(events: DataFrame, span_s: int = 600, categories: int = 10) -> DataFrame:
@@ -32,11 +32,13 @@ def networks_over_threshold(events: DataFrame, window_s: int = 10, threshold: in
     """Networks whose addresses together reach the threshold in a window though each stays below it.
 
     Columns: `window_start`, `network`, `events` and `addresses`. Addresses that reach it on their own are left out of that
-    window. Events are counted per address first, so each network's group holds a row per address.
+    window. A network's events of a window meet in one task, which counts them per address and then together.
     """
-    counted = events.filter(is_counted()).groupBy("ip", floor_to(epoch_seconds("unix_time"), window_s).alias("ws")).agg(F.count(F.lit(1)).alias("n"))
-    known = counted.select("ws", "n", address_and_network(F.col("ip")).alias("at")).filter("at IS NOT NULL")
-    below = known.groupBy("ws", "at").agg(F.sum("n").alias("n")).filter(F.col("n") < threshold)
-    return (below.groupBy("ws", "at.network").agg(F.sum("n").alias("events"), F.count(F.lit(1)).alias("addresses"))
+    placed = events.filter(is_counted()).select(
+        floor_to(epoch_seconds("unix_time"), window_s).alias("ws"), F.array(address_and_network(F.col("ip"))).alias("at"))
+    # A filter on the address would be pushed below its projection and parse every address again.
+    known = placed.select("ws", F.explode(F.filter("at", lambda at: at.isNotNull())).alias("at")).select("ws", "at.network", "at.address")
+    below = spread(known, "ws", "network").groupBy("ws", "network", "address").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") < threshold)
+    return (below.groupBy("ws", "network").agg(F.sum("n").alias("events"), F.count(F.lit(1)).alias("addresses"))
             .filter(F.col("events") >= threshold)
             .select(F.timestamp_seconds("ws").alias("window_start"), "network", "events", "addresses"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsift.functions.addresses import address_and_network
+from botsift.operators.suspects import networks_over_threshold
 from botsift.plans.detection import rotating_networks
 
 ODD = [
@@ -59,3 +60,11 @@ def test_networks_that_reach_the_threshold_together(spark, data_dir, tables):
     expected = {(*key, n, addresses) for key, (n, addresses) in together.items() if n >= 20}
     rows = rotating_networks(spark, folder).withColumn("window_start", F.unix_seconds("window_start")).collect()
     assert {tuple(row) for row in rows} == expected and len(rows) == len(expected)
+
+
+def test_networks_are_counted_in_all_tasks_of_a_shuffle(spark):
+    """However few or many rows there are; else each task's addresses grow with the input."""
+    events = spark.range(300).selectExpr("concat('10.0.', id % 10, '.', id % 30) AS ip", "timestamp_seconds(id % 7) AS unix_time")
+    found = networks_over_threshold(events)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert {(r.network, r.events, r.addresses) for r in found.collect()} == {(f"10.0.{i}.0/24", 30, 3) for i in range(10)}
